@@ -46,6 +46,16 @@ def builder(app_name: str = "farebox", master: str | None = None) -> SparkSessio
     return b
 
 
+def ship_by_value(module_name: str) -> None:
+    """Serialise the Python functions of a module by value, so executors run them without having
+    this package installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and materialised tables.
 

@@ -23,10 +23,12 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from farebox.operators.intervals import band_join, band_left_join
 from farebox.operators.ordered import gap_sessions, prior_max, running_number, sessions_from_summary, trailing_count
 from farebox.operators.relational import sized_broadcast
-from farebox.session import work_dir
+from farebox.session import ship_by_value, work_dir
 from farebox.sources.tables import read_parquet, read_table, table_path
 from farebox.streaming import topics
 
+ship_by_value(__name__)
+
 MESSAGES = "ride_messages"
 
 
