@@ -322,3 +322,49 @@ def table_catalog_listing(spark: SparkSession, data_dir: str) -> DataFrame:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{table_path(data_dir, name)}'")
     return catalog_listing(spark)
+
+
+# DuckDB statements of the layout jobs over the raw tables.
+
+DATED_YELLOW_SQL = "SELECT *, CAST(tpep_pickup_datetime AS DATE) AS pickup_date FROM yellow_trips"
+
+PARTITION_ROW_COUNTS_SQL = """
+SELECT 'yellow_tripdata_partitioned' AS table_name, strftime(CAST(tpep_pickup_datetime AS DATE), '%Y%m%d') AS partition_id,
+       count(*) AS total_rows
+FROM yellow_trips GROUP BY 2 ORDER BY total_rows DESC, partition_id
+"""
+
+DISTINCT_VENDORS_IN_RANGE_SQL = """
+SELECT DISTINCT VendorID FROM yellow_trips
+WHERE CAST(tpep_pickup_datetime AS DATE) BETWEEN DATE '2019-06-01' AND DATE '2019-06-30'
+"""
+
+VENDOR_TRIP_COUNT_IN_RANGE_SQL = """
+SELECT count(*) AS trips FROM yellow_trips
+WHERE CAST(tpep_pickup_datetime AS DATE) BETWEEN DATE '2019-06-01' AND DATE '2020-12-31' AND VendorID = 1
+"""
+
+FHV_BASE_TRIPS_IN_RANGE_SQL = """
+SELECT count(*) AS trips FROM fhv_trips
+WHERE dropoff_datetime BETWEEN TIMESTAMP '2019-01-01 00:00:00' AND TIMESTAMP '2019-03-31 00:00:00'
+  AND dispatching_base_num IN ('B93127')
+"""
+
+ALTERNATIVE_LAYOUTS_SQL = """
+SELECT 'month' AS scheme, coalesce(strftime(tpep_pickup_datetime, '%Y%m'), '__NULL__') AS partition_value,
+       count(*) AS total_rows
+FROM yellow_trips GROUP BY 2
+UNION ALL
+SELECT 'zone_range', CASE WHEN PULocationID IS NULL THEN '__NULL__'
+                          WHEN PULocationID < 1 OR PULocationID >= 266 THEN '__UNPARTITIONED__'
+                          ELSE CAST(least(1 + ((PULocationID - 1) // 10) * 10, 261) AS VARCHAR) END,
+       count(*)
+FROM yellow_trips GROUP BY 2
+"""
+
+PARTITION_EXPIRY_SQL = """
+SELECT *, CAST(tpep_pickup_datetime AS DATE) AS pickup_date FROM yellow_trips
+WHERE CAST(tpep_pickup_datetime AS DATE) >= DATE '2021-06-30' - INTERVAL 30 DAY
+"""
+
+ZONE_DELETE_SQL = "SELECT * FROM taxi_zones WHERE NOT coalesce(LocationID = 142, false)"

@@ -268,3 +268,56 @@ def source_freshness(spark: SparkSession, data_dir: str, as_of: dt.datetime | No
         "green_tripdata": (read_table(spark, data_dir, "green_trips"), "lpep_pickup_datetime"),
         "yellow_tripdata": (read_table(spark, data_dir, "yellow_trips"), "tpep_pickup_datetime"),
     }, as_of)
+
+
+# DuckDB statements of the check jobs over the raw tables (staging as in the warehouse statements).
+
+def _staged_sql():
+    from farebox.plans.warehouse import STG_GREEN_TRIPDATA_SQL, STG_YELLOW_TRIPDATA_SQL
+    return STG_GREEN_TRIPDATA_SQL, STG_YELLOW_TRIPDATA_SQL
+
+
+_G, _Y = _staged_sql()
+
+CHECK_ACCEPTED_VALUES_SQL = f"""
+SELECT 'stg_green_tripdata' AS model, payment_type AS value, count(*) AS failures FROM ({_G})
+WHERE payment_type IS NOT NULL AND payment_type NOT IN (1, 2, 3, 4, 5, 6) GROUP BY 1, 2
+UNION ALL
+SELECT 'stg_yellow_tripdata', payment_type, count(*) FROM ({_Y})
+WHERE payment_type IS NOT NULL AND payment_type NOT IN (1, 2, 3, 4, 5, 6) GROUP BY 1, 2
+"""
+
+CHECK_RELATIONSHIPS_SQL = f"""
+WITH s AS (SELECT 'stg_green_tripdata' AS model, * FROM ({_G}) UNION ALL SELECT 'stg_yellow_tripdata', * FROM ({_Y})),
+c AS (
+  SELECT model, 'pickup_locationid' AS column_name, pickup_locationid AS value FROM s
+  UNION ALL SELECT model, 'dropoff_locationid', dropoff_locationid FROM s
+)
+SELECT model, column_name, value, count(*) AS failures FROM c
+WHERE value IS NOT NULL AND value NOT IN (SELECT LocationID FROM taxi_zones)
+GROUP BY 1, 2, 3
+"""
+
+CHECK_UNIQUE_SQL = f"""
+SELECT 'stg_green_tripdata' AS model, 'tripid' AS column_name, tripid AS value, count(*) AS occurrences
+FROM ({_G}) WHERE tripid IS NOT NULL GROUP BY tripid HAVING count(*) > 1
+UNION ALL
+SELECT 'stg_yellow_tripdata', 'tripid', tripid, count(*) FROM ({_Y}) WHERE tripid IS NOT NULL
+GROUP BY tripid HAVING count(*) > 1
+"""
+
+CHECK_NOT_NULL_SQL = f"""
+SELECT 'stg_green_tripdata' AS model, 'tripid' AS column_name, count(*) FILTER (WHERE tripid IS NULL) AS failures
+FROM ({_G})
+UNION ALL SELECT 'stg_yellow_tripdata', 'tripid', count(*) FILTER (WHERE tripid IS NULL) FROM ({_Y})
+UNION ALL SELECT 'dm_monthly_zone_revenue', 'revenue_monthly_total_amount', 0
+"""
+
+CLEANING_AUDIT_SQL = """
+WITH b AS (SELECT count(*) AS r, count(*) FILTER (WHERE passenger_count = 0) AS z,
+                  count(*) FILTER (WHERE passenger_count IS NULL) AS n FROM yellow_trips)
+SELECT 'drop_empty' AS cleaning, 'before' AS stage, r AS rows, z AS zero_passengers, n AS null_passengers FROM b
+UNION ALL SELECT 'drop_empty', 'after', r - z, 0, n FROM b
+UNION ALL SELECT 'fill_null', 'before', r, z, n FROM b
+UNION ALL SELECT 'fill_null', 'after', r, z + n, 0 FROM b
+"""

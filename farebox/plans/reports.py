@@ -364,3 +364,157 @@ def dispatch_base_code(spark: SparkSession, data_dir: str) -> DataFrame:
 if __name__ == "__main__":
     configure(builder().getOrCreate())
     main(sys.argv[1:])
+
+
+# ---------------------------------------------------------------------------------------------
+# DuckDB statements of the reports above, over the raw tables registered as views by name.
+# ---------------------------------------------------------------------------------------------
+
+_SHARED_TRIPS_SQL = """
+  SELECT VendorID, lpep_pickup_datetime AS pickup_datetime, lpep_dropoff_datetime AS dropoff_datetime,
+         store_and_fwd_flag, RatecodeID, PULocationID, DOLocationID, passenger_count, trip_distance, fare_amount,
+         extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount, payment_type,
+         congestion_surcharge, 'green' AS service_type
+  FROM green_trips
+  UNION ALL
+  SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, store_and_fwd_flag, RatecodeID, PULocationID,
+         DOLocationID, passenger_count, trip_distance, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+         improvement_surcharge, total_amount, payment_type, congestion_surcharge, 'yellow'
+  FROM yellow_trips
+"""
+
+LAKE_REVENUE_SQL = f"""
+SELECT PULocationID AS revenue_zone, date_trunc('month', pickup_datetime) AS revenue_month, service_type,
+       sum(fare_amount) AS revenue_monthly_fare, sum(extra) AS revenue_monthly_extra,
+       sum(mta_tax) AS revenue_monthly_mta_tax, sum(tip_amount) AS revenue_monthly_tip_amount,
+       sum(tolls_amount) AS revenue_monthly_tolls_amount,
+       sum(improvement_surcharge) AS revenue_monthly_improvement_surcharge,
+       sum(total_amount) AS revenue_monthly_total_amount,
+       sum(congestion_surcharge) AS revenue_monthly_congestion_surcharge,
+       avg(passenger_count) AS avg_montly_passenger_count, avg(trip_distance) AS avg_montly_trip_distance
+FROM ({_SHARED_TRIPS_SQL}) t
+GROUP BY 1, 2, 3
+"""
+
+TRIPS_PER_SERVICE_SQL = f"""
+SELECT service_type, count(*) AS record_count FROM ({_SHARED_TRIPS_SQL}) t GROUP BY 1
+"""
+
+HOURLY_ZONE_REVENUE_SQL = """
+SELECT 'green' AS service_type, date_trunc('hour', lpep_pickup_datetime) AS hour, PULocationID AS zone,
+       sum(total_amount) AS amount, count(*) AS number_records
+FROM green_trips WHERE lpep_pickup_datetime >= TIMESTAMP '2020-01-01 00:00:00' GROUP BY 1, 2, 3
+UNION ALL
+SELECT 'yellow', date_trunc('hour', tpep_pickup_datetime), PULocationID, sum(total_amount), count(*)
+FROM yellow_trips WHERE tpep_pickup_datetime >= TIMESTAMP '2020-01-01 00:00:00' GROUP BY 1, 2, 3
+"""
+
+SERVICE_REVENUE_COMPARISON_SQL = """
+WITH g AS (
+  SELECT date_trunc('hour', lpep_pickup_datetime) AS hour, PULocationID AS zone, sum(total_amount) AS amount,
+         count(*) AS n
+  FROM green_trips WHERE lpep_pickup_datetime >= TIMESTAMP '2020-01-01 00:00:00' GROUP BY 1, 2
+), y AS (
+  SELECT date_trunc('hour', tpep_pickup_datetime) AS hour, PULocationID AS zone, sum(total_amount) AS amount,
+         count(*) AS n
+  FROM yellow_trips WHERE tpep_pickup_datetime >= TIMESTAMP '2020-01-01 00:00:00' GROUP BY 1, 2
+), b AS (
+  SELECT coalesce(g.hour, y.hour) AS hour, coalesce(g.zone, y.zone) AS zone, g.amount AS green_amount,
+         g.n AS green_number_records, y.amount AS yellow_amount, y.n AS yellow_number_records
+  FROM g FULL OUTER JOIN y ON g.hour = y.hour AND g.zone = y.zone
+)
+SELECT b.*, z.Borough AS borough, z.Zone AS zone_name, z.service_zone
+FROM b JOIN taxi_zones z ON b.zone = z.LocationID
+"""
+
+LONGEST_TRIP_PER_DAY_SQL = """
+SELECT CAST(pickup_datetime AS DATE) AS pickup_date,
+       max(floor(epoch_us(dropoff_datetime) / 1000000) - floor(epoch_us(pickup_datetime) / 1000000)) / 3600.0
+         AS duration
+FROM hvfhv_trips GROUP BY 1 ORDER BY duration DESC, pickup_date LIMIT 10
+"""
+
+BUSIEST_PICKUP_ZONES_SQL = """
+SELECT z.Zone, count(*) AS trips
+FROM hvfhv_trips t LEFT JOIN taxi_zones z ON t.PULocationID = z.LocationID
+GROUP BY 1 ORDER BY trips DESC
+"""
+
+MONTHLY_FHV_TRIP_VOLUME_SQL = """
+WITH z AS (SELECT * FROM taxi_zones WHERE Borough <> 'Unknown')
+SELECT CAST(year(f.pickup_datetime) AS INTEGER) AS year, CAST(month(f.pickup_datetime) AS INTEGER) AS month,
+       count(*) AS num_records
+FROM fhv_trips f JOIN z pz ON f.PULocationID = pz.LocationID JOIN z dz ON f.DOLocationID = dz.LocationID
+WHERE f.dispatching_base_num IS NOT NULL
+  AND f.pickup_datetime >= TIMESTAMP '2019-01-01' AND f.pickup_datetime < TIMESTAMP '2020-01-01'
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+HVFHV_TRIPS_ON_DAY_SQL = """
+SELECT DATE '2021-06-15' AS pickup_date, count(*) AS trips
+FROM hvfhv_trips WHERE CAST(pickup_datetime AS DATE) = DATE '2021-06-15'
+"""
+
+TRIPS_ZONE_LABELS_SQL = """
+SELECT t.tpep_pickup_datetime, t.tpep_dropoff_datetime, t.total_amount,
+       coalesce(pz.Borough, '') || '/' || coalesce(pz.Zone, '') AS pickup_loc,
+       coalesce(dz.Borough, '') || '/' || coalesce(dz.Zone, '') AS dropoff_loc
+FROM yellow_trips t, taxi_zones pz, taxi_zones dz
+WHERE t.PULocationID = pz.LocationID AND t.DOLocationID = dz.LocationID
+"""
+
+TRIPS_ZONE_LABELS_LEFT_SQL = """
+SELECT t.tpep_pickup_datetime, t.tpep_dropoff_datetime, t.total_amount,
+       coalesce(pz.Borough, '') || '/' || coalesce(pz.Zone, '') AS pickup_loc,
+       coalesce(dz.Borough, '') || '/' || coalesce(dz.Zone, '') AS dropoff_loc
+FROM yellow_trips t LEFT JOIN taxi_zones pz ON t.PULocationID = pz.LocationID
+     LEFT JOIN taxi_zones dz ON t.DOLocationID = dz.LocationID
+"""
+
+TRIPS_UNKNOWN_DROPOFF_SQL = """
+SELECT tpep_pickup_datetime, tpep_dropoff_datetime, total_amount, PULocationID, DOLocationID
+FROM yellow_trips WHERE DOLocationID NOT IN (SELECT LocationID FROM taxi_zones)
+"""
+
+DAILY_TRIP_STATS_SQL = """
+SELECT CAST(tpep_pickup_datetime AS DATE) AS day, count(*) AS count, max(total_amount) AS max_total_amount,
+       max(passenger_count) AS max_passenger_count
+FROM yellow_trips GROUP BY 1 ORDER BY count DESC, day
+"""
+
+DAILY_DROPOFF_ZONE_STATS_SQL = """
+SELECT CAST(tpep_pickup_datetime AS DATE) AS day, DOLocationID, count(*) AS count,
+       max(total_amount) AS max_total_amount, max(passenger_count) AS max_passenger_count
+FROM yellow_trips GROUP BY 1, 2 ORDER BY day, DOLocationID NULLS FIRST
+"""
+
+ZONE_TRIP_COVERAGE_SQL = """
+SELECT z.LocationID, z.Zone, count(t.PULocationID) AS trips
+FROM yellow_trips t RIGHT JOIN taxi_zones z ON t.PULocationID = z.LocationID
+GROUP BY 1, 2
+"""
+
+FHV_TRIP_AND_BASE_COUNTS_SQL = """
+SELECT count(*) AS trips, count(DISTINCT dispatching_base_num) AS distinct_bases
+FROM fhv_trips WHERE pickup_datetime >= TIMESTAMP '2019-01-01' AND pickup_datetime < TIMESTAMP '2020-01-01'
+"""
+
+DISPATCH_BASE_CODE_SQL = """
+WITH t AS (
+  SELECT *, CASE WHEN regexp_full_match(trim(substr(dispatching_base_num, 2)), '[+-]?[0-9]+')
+                 THEN TRY_CAST(trim(substr(dispatching_base_num, 2)) AS BIGINT) END AS n
+  FROM fhv_trips
+)
+SELECT CASE WHEN n IS NOT NULL THEN
+         (CASE WHEN n % 7 = 0 THEN 's/' WHEN n % 3 = 0 THEN 'a/' ELSE 'e/' END) ||
+         (CASE WHEN n < 0 THEN '-' ELSE '' END) || lpad(lower(hex(abs(n))), CAST(greatest(3, length(hex(abs(n)))) AS INTEGER), '0')
+       END AS base_id,
+       CAST(pickup_datetime AS DATE) AS pickup_date, CAST(dropoff_datetime AS DATE) AS dropoff_date,
+       PULocationID, DOLocationID
+FROM t
+"""
+
+APPROX_DISTINCT_BASES_EXACT_SQL = """
+SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS month, count(DISTINCT dispatching_base_num) AS bases
+FROM fhv_trips GROUP BY 1
+"""

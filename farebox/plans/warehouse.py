@@ -223,3 +223,110 @@ SELECT pz.Zone AS revenue_zone, date_trunc('month', t.pickup_datetime) AS revenu
 FROM t JOIN z pz ON t.PULocationID = pz.LocationID JOIN z dz ON t.DOLocationID = dz.LocationID
 GROUP BY 1, 2, 3
 """
+
+
+# DuckDB statements of the seed, dimension, staging and fact models over the raw tables.
+
+ZONE_SEED_SQL = """
+SELECT CAST(LocationID AS INTEGER) AS locationid, Borough AS borough, Zone AS zone, service_zone
+FROM taxi_zones
+"""
+
+DIM_ZONES_SQL = """
+SELECT CAST(LocationID AS INTEGER) AS locationid, Borough AS borough, Zone AS zone,
+       replace(service_zone, 'Boro', 'Green') AS service_zone
+FROM taxi_zones
+"""
+
+_PAYMENT_DESCRIPTION_SQL = """CASE payment_type WHEN 1 THEN 'Credit card' WHEN 2 THEN 'Cash' WHEN 3 THEN 'No charge'
+         WHEN 4 THEN 'Dispute' WHEN 5 THEN 'Unknown' WHEN 6 THEN 'Voided trip' END"""
+
+STG_GREEN_TRIPDATA_SQL = f"""
+WITH g AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY VendorID, lpep_pickup_datetime ORDER BY
+      lpep_dropoff_datetime NULLS FIRST, store_and_fwd_flag NULLS FIRST, RatecodeID NULLS FIRST,
+      PULocationID NULLS FIRST, DOLocationID NULLS FIRST, passenger_count NULLS FIRST,
+      trip_distance NULLS FIRST, fare_amount NULLS FIRST, extra NULLS FIRST, mta_tax NULLS FIRST,
+      tip_amount NULLS FIRST, tolls_amount NULLS FIRST, improvement_surcharge NULLS FIRST,
+      total_amount NULLS FIRST, payment_type NULLS FIRST, trip_type NULLS FIRST,
+      congestion_surcharge NULLS FIRST) AS rn
+    FROM green_trips WHERE VendorID IS NOT NULL) WHERE rn = 1
+)
+SELECT md5(CAST(VendorID AS VARCHAR) || '-' || strftime(lpep_pickup_datetime, '%Y-%m-%d %H:%M:%S')) AS tripid,
+       VendorID AS vendorid, RatecodeID AS ratecodeid, PULocationID AS pickup_locationid,
+       DOLocationID AS dropoff_locationid, lpep_pickup_datetime AS pickup_datetime,
+       lpep_dropoff_datetime AS dropoff_datetime, store_and_fwd_flag, passenger_count,
+       CAST(trip_distance AS DECIMAL(18,2)) AS trip_distance, trip_type,
+       CAST(fare_amount AS DECIMAL(18,2)) AS fare_amount, CAST(extra AS DECIMAL(18,2)) AS extra,
+       CAST(mta_tax AS DECIMAL(18,2)) AS mta_tax, CAST(tip_amount AS DECIMAL(18,2)) AS tip_amount,
+       CAST(tolls_amount AS DECIMAL(18,2)) AS tolls_amount,
+       CAST(improvement_surcharge AS DECIMAL(18,2)) AS improvement_surcharge,
+       CAST(total_amount AS DECIMAL(18,2)) AS total_amount, payment_type,
+       {_PAYMENT_DESCRIPTION_SQL} AS payment_type_description,
+       CAST(congestion_surcharge AS DECIMAL(18,2)) AS congestion_surcharge
+FROM g
+"""
+
+STG_YELLOW_TRIPDATA_SQL = f"""
+WITH y AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY VendorID, tpep_pickup_datetime ORDER BY
+      tpep_dropoff_datetime NULLS FIRST, passenger_count NULLS FIRST, trip_distance NULLS FIRST,
+      RatecodeID NULLS FIRST, store_and_fwd_flag NULLS FIRST, PULocationID NULLS FIRST,
+      DOLocationID NULLS FIRST, payment_type NULLS FIRST, fare_amount NULLS FIRST, extra NULLS FIRST,
+      mta_tax NULLS FIRST, tip_amount NULLS FIRST, tolls_amount NULLS FIRST, improvement_surcharge NULLS FIRST,
+      total_amount NULLS FIRST, congestion_surcharge NULLS FIRST) AS rn
+    FROM yellow_trips WHERE VendorID IS NOT NULL) WHERE rn = 1
+)
+SELECT md5(CAST(VendorID AS VARCHAR) || '-' || strftime(tpep_pickup_datetime, '%Y-%m-%d %H:%M:%S')) AS tripid,
+       VendorID AS vendorid, RatecodeID AS ratecodeid, PULocationID AS pickup_locationid,
+       DOLocationID AS dropoff_locationid, tpep_pickup_datetime AS pickup_datetime,
+       tpep_dropoff_datetime AS dropoff_datetime, store_and_fwd_flag, passenger_count,
+       CAST(trip_distance AS DECIMAL(18,2)) AS trip_distance, 1 AS trip_type,
+       CAST(fare_amount AS DECIMAL(18,2)) AS fare_amount, CAST(extra AS DECIMAL(18,2)) AS extra,
+       CAST(mta_tax AS DECIMAL(18,2)) AS mta_tax, CAST(tip_amount AS DECIMAL(18,2)) AS tip_amount,
+       CAST(tolls_amount AS DECIMAL(18,2)) AS tolls_amount,
+       CAST(improvement_surcharge AS DECIMAL(18,2)) AS improvement_surcharge,
+       CAST(total_amount AS DECIMAL(18,2)) AS total_amount, payment_type,
+       {_PAYMENT_DESCRIPTION_SQL} AS payment_type_description,
+       CAST(congestion_surcharge AS DECIMAL(18,2)) AS congestion_surcharge
+FROM y
+"""
+
+STG_FHV_TRIPDATA_SQL = """
+SELECT md5(dispatching_base_num || '-' || strftime(pickup_datetime, '%Y-%m-%d %H:%M:%S')) AS tripid,
+       dispatching_base_num AS tlc_license, PULocationID AS pickup_locationid, DOLocationID AS dropoff_locationid,
+       pickup_datetime, dropoff_datetime, TRY_CAST(SR_Flag AS INTEGER) AS shared_flag
+FROM fhv_trips
+WHERE dispatching_base_num IS NOT NULL
+  AND pickup_datetime >= TIMESTAMP '2019-01-01' AND pickup_datetime < TIMESTAMP '2020-01-01'
+"""
+
+FACT_TRIPS_SQL = f"""
+WITH t AS (
+  SELECT *, 'Green' AS service_type FROM ({STG_GREEN_TRIPDATA_SQL})
+  UNION ALL
+  SELECT *, 'Yellow' AS service_type FROM ({STG_YELLOW_TRIPDATA_SQL})
+), z AS (SELECT * FROM taxi_zones WHERE Borough <> 'Unknown')
+SELECT t.tripid, t.vendorid, t.service_type, t.ratecodeid, t.pickup_locationid, pz.Borough AS pickup_borough,
+       pz.Zone AS pickup_zone, t.dropoff_locationid, dz.Borough AS dropoff_borough, dz.Zone AS dropoff_zone,
+       t.pickup_datetime, t.dropoff_datetime, t.store_and_fwd_flag, t.passenger_count, t.trip_distance,
+       t.trip_type, t.fare_amount, t.extra, t.mta_tax, t.tip_amount, t.tolls_amount, t.improvement_surcharge,
+       t.total_amount, t.payment_type, t.payment_type_description, t.congestion_surcharge
+FROM t JOIN z pz ON t.pickup_locationid = pz.LocationID JOIN z dz ON t.dropoff_locationid = dz.LocationID
+"""
+
+FACT_FHV_TRIPS_SQL = f"""
+WITH z AS (SELECT * FROM taxi_zones WHERE Borough <> 'Unknown')
+SELECT t.tripid, t.tlc_license, 'FHV' AS service_type, t.pickup_locationid, pz.Borough AS pickup_borough,
+       pz.Zone AS pickup_zone, t.dropoff_locationid, dz.Borough AS dropoff_borough, dz.Zone AS dropoff_zone,
+       t.pickup_datetime, t.dropoff_datetime, t.shared_flag
+FROM ({STG_FHV_TRIPDATA_SQL}) t JOIN z pz ON t.pickup_locationid = pz.LocationID
+     JOIN z dz ON t.dropoff_locationid = dz.LocationID
+"""
+
+SERVICE_SHARE_SQL = f"""
+SELECT service_type, count(*) AS trips, count(*) * 100.0 / sum(count(*)) OVER () AS percent
+FROM ({FACT_TRIPS_SQL}) GROUP BY 1
+"""

@@ -545,3 +545,138 @@ def avro_ride_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected.write.mode("overwrite").parquet(f"{root}/rejected")
     back = spark.read.parquet(f"{root}/data")
     return back.select("key", decode_ride_record("value").alias("r")).select("key", "r.*")
+
+
+# ---------------------------------------------------------------------------------------------
+# DuckDB statements of the ride jobs over the raw message table registered as ``ride_messages``.
+# ---------------------------------------------------------------------------------------------
+
+VALID_RIDES_SQL = """
+SELECT partition, "offset", key, "timestamp",
+       value->>'VendorID' AS VendorID,
+       try_strptime(value->>'tpep_pickup_datetime', '%Y-%m-%dT%H:%M:%S') AS tpep_pickup_datetime,
+       try_strptime(value->>'tpep_dropoff_datetime', '%Y-%m-%dT%H:%M:%S') AS tpep_dropoff_datetime,
+       TRY_CAST(value->>'passenger_count' AS INTEGER) AS passenger_count,
+       TRY_CAST(value->>'trip_distance' AS DOUBLE) AS trip_distance,
+       TRY_CAST(value->>'RatecodeID' AS BIGINT) AS RatecodeID,
+       value->>'store_and_fwd_flag' AS store_and_fwd_flag,
+       TRY_CAST(value->>'PULocationID' AS BIGINT) AS PULocationID,
+       TRY_CAST(value->>'DOLocationID' AS BIGINT) AS DOLocationID,
+       value->>'payment_type' AS payment_type,
+       TRY_CAST(value->>'fare_amount' AS DOUBLE) AS fare_amount, TRY_CAST(value->>'extra' AS DOUBLE) AS extra,
+       TRY_CAST(value->>'mta_tax' AS DOUBLE) AS mta_tax, TRY_CAST(value->>'tip_amount' AS DOUBLE) AS tip_amount,
+       TRY_CAST(value->>'tolls_amount' AS DOUBLE) AS tolls_amount,
+       TRY_CAST(value->>'improvement_surcharge' AS DOUBLE) AS improvement_surcharge,
+       TRY_CAST(value->>'total_amount' AS DOUBLE) AS total_amount,
+       TRY_CAST(value->>'congestion_surcharge' AS DOUBLE) AS congestion_surcharge
+FROM ride_messages
+WHERE topic = 'rides' AND json_valid(value) AND json_type(value) = 'OBJECT'
+"""
+
+RIDE_RUNNING_COUNT_SQL = f"""
+SELECT partition, "offset", key, row_number() OVER (PARTITION BY key ORDER BY partition, "offset") AS count
+FROM ({VALID_RIDES_SQL}) WHERE key IS NOT NULL
+"""
+
+VENDOR_RIDE_COUNT_SQL = f"""
+SELECT VendorID AS VendorId, count(*) AS count FROM ({VALID_RIDES_SQL}) WHERE VendorID IS NOT NULL GROUP BY 1
+"""
+
+PAYMENT_TYPE_RIDE_COUNT_SQL = f"""
+SELECT payment_type, count(*) AS count FROM ({VALID_RIDES_SQL}) WHERE payment_type IN ('1', '2') GROUP BY 1
+"""
+
+RIDE_WINDOW_COUNT_SQL = f"""
+WITH r AS (
+  SELECT *, max("timestamp") OVER (PARTITION BY partition ORDER BY "offset"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS stream_time,
+         make_timestamp(floor(epoch_us("timestamp") / 10000000)::BIGINT * 10000000) AS window_start
+  FROM ({VALID_RIDES_SQL}) WHERE key IS NOT NULL
+)
+SELECT key, window_start, window_start + INTERVAL 10 SECOND AS window_end, count(*) AS count
+FROM r WHERE stream_time IS NULL OR window_start + INTERVAL 15 SECOND > stream_time
+GROUP BY 1, 2, 3
+"""
+
+RIDE_HOPPING_WINDOW_COUNT_SQL = f"""
+WITH r AS (SELECT key, epoch_us("timestamp") AS t FROM ({VALID_RIDES_SQL}) WHERE key IS NOT NULL),
+w AS (SELECT key, t, unnest(range(floor(t / 5000000)::BIGINT * 5000000 - 5000000,
+                                  floor(t / 5000000)::BIGINT * 5000000 + 1, 5000000)) AS s FROM r)
+SELECT key, make_timestamp(s) AS window_start, make_timestamp(s + 10000000) AS window_end, count(*) AS count
+FROM w WHERE s <= t AND t < s + 10000000 GROUP BY 1, 2, 3
+"""
+
+RIDE_SLIDING_WINDOW_COUNT_SQL = f"""
+SELECT partition, "offset", key,
+       count(*) OVER (PARTITION BY key ORDER BY "timestamp"
+                      RANGE BETWEEN INTERVAL 10 SECOND PRECEDING AND CURRENT ROW) AS count
+FROM ({VALID_RIDES_SQL}) WHERE key IS NOT NULL
+"""
+
+PAYMENT_TYPE_SESSIONS_SQL = f"""
+WITH r AS (
+  SELECT payment_type, "timestamp",
+         CASE WHEN lag("timestamp") OVER w IS NULL
+                OR epoch_us("timestamp") - epoch_us(lag("timestamp") OVER w) > 60000000 THEN 1 ELSE 0 END AS new
+  FROM ({VALID_RIDES_SQL}) WHERE payment_type IS NOT NULL
+  WINDOW w AS (PARTITION BY payment_type ORDER BY "timestamp")
+), s AS (
+  SELECT *, sum(new) OVER (PARTITION BY payment_type ORDER BY "timestamp", new DESC
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM r
+)
+SELECT payment_type, min("timestamp") AS session_start, max("timestamp") AS session_end, count(*) AS count
+FROM s GROUP BY payment_type, sid
+"""
+
+_PICKUPS_SQL = """
+SELECT CAST(TRY_CAST(value->>'PULocationID' AS BIGINT) AS VARCHAR) AS p_key, "timestamp" AS p_timestamp,
+       TRY_CAST(value->>'PULocationID' AS BIGINT) AS PULocationID,
+       try_strptime(value->>'tpep_pickup_datetime', '%Y-%m-%dT%H:%M:%S') AS pickupTime
+FROM ride_messages
+WHERE topic = 'rides_location' AND json_valid(value) AND json_type(value) = 'OBJECT'
+"""
+
+RIDE_PICKUP_INTERVAL_JOIN_SQL = f"""
+SELECT r.key, r.VendorID, p.PULocationID, p.pickupTime, r.tpep_dropoff_datetime AS lastDropoffTime
+FROM ({VALID_RIDES_SQL}) r JOIN ({_PICKUPS_SQL}) p ON r.key = p.p_key
+WHERE abs(epoch_us(r."timestamp") - epoch_us(p.p_timestamp)) <= 1200000000
+  AND abs(epoch_us(p.pickupTime) - epoch_us(r.tpep_dropoff_datetime)) < 660000000
+"""
+
+RIDE_PICKUP_OUTER_JOIN_SQL = f"""
+SELECT r.partition AS ride_partition, r."offset" AS ride_offset, r.key, r.VendorID, p.PULocationID, p.pickupTime,
+       r.tpep_dropoff_datetime AS lastDropoffTime
+FROM ({VALID_RIDES_SQL}) r LEFT JOIN ({_PICKUPS_SQL}) p ON r.key = p.p_key
+  AND abs(epoch_us(r."timestamp") - epoch_us(p.p_timestamp)) <= 1200000000
+  AND abs(epoch_us(p.pickupTime) - epoch_us(r.tpep_dropoff_datetime)) < 660000000
+"""
+
+RIDE_ZONE_ENRICH_SQL = f"""
+SELECT r.partition, r."offset", r.PULocationID, pz.Borough AS pickup_borough, pz.Zone AS pickup_zone,
+       r.DOLocationID, dz.Borough AS dropoff_borough, dz.Zone AS dropoff_zone
+FROM ({VALID_RIDES_SQL}) r LEFT JOIN taxi_zones pz ON r.PULocationID = pz.LocationID
+     LEFT JOIN taxi_zones dz ON r.DOLocationID = dz.LocationID
+"""
+
+RIDE_STREAM_SELECT_SQL = f"""
+SELECT partition, "offset", VendorID AS VendorId, trip_distance, payment_type FROM ({VALID_RIDES_SQL})
+"""
+
+LATEST_VALUE_PER_KEY_SQL = """
+SELECT topic, partition, key, max("offset") AS "offset", arg_max("timestamp", "offset") AS "timestamp",
+       arg_max(value, "offset") AS value
+FROM ride_messages WHERE key IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+VERSIONED_RIDE_CONFORM_SQL = """
+WITH v AS (
+  SELECT partition, "offset", schema_id,
+         CASE schema_id WHEN 1 THEN value->>'vendor_id' WHEN 2 THEN value->>'vendorId' END AS vendor_id,
+         TRY_CAST(value->>'passenger_count' AS INTEGER) AS passenger_count,
+         TRY_CAST(value->>'trip_distance' AS DOUBLE) AS trip_distance,
+         CASE WHEN schema_id = 2 THEN TRY_CAST(value->>'pu_location_id' AS BIGINT) END AS pu_location_id
+  FROM versioned_ride_messages
+  WHERE schema_id IN (1, 2) AND json_valid(value) AND json_type(value) = 'OBJECT'
+)
+SELECT * FROM v WHERE vendor_id IS NOT NULL AND passenger_count IS NOT NULL AND trip_distance IS NOT NULL
+"""
