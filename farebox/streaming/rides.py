@@ -228,9 +228,9 @@ def ride_window_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_counts_stream(rides: DataFrame, size: str = "10 seconds", grace: str = "5 seconds") -> DataFrame:
     """Streaming tumbling counts in update mode.  Spark's watermark is one value per query that
-    advances between micro-batches (largest time seen minus ``grace``), and a record is dropped only
-    when its window ends strictly before it; the per-partition rule above also drops a record whose
-    window end plus grace equals the stream time, and tracks time per partition."""
+    advances between micro-batches (largest time seen minus ``grace``).  Spark guarantees that records
+    within ``grace`` are counted, but not that older ones are dropped while their window's state is
+    still held; the exact per-partition rule is ``tumbling_counts_with_grace``."""
     return rides.where(F.col("key").isNotNull()).withWatermark("timestamp", grace) \
         .groupBy("key", F.window("timestamp", size).alias("w")).agg(F.count(F.lit(1)).alias("count")) \
         .select("key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count")

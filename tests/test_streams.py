@@ -92,7 +92,7 @@ def test_maintained_counts_keep_one_row_per_key(spark):
 
 
 def test_stream_window_counts_follow_the_watermark(spark):
-    # Spark keeps a record whose window ends exactly at the watermark, so the late record comes after 16 s.
+    # Spark promises only that records within the delay are kept; dropping later ones is not guaranteed.
     src = tempfile.mkdtemp(prefix="topic-")
     root = tempfile.mkdtemp(prefix="run-")
     for i, s in enumerate([1, 14, 2, 16, 3]):
@@ -103,7 +103,8 @@ def test_stream_window_counts_follow_the_watermark(spark):
         .option("checkpointLocation", f"{root}/cp")
     topics.run_available(w, "window_stream_test")
     snap = topics.read_snapshot(spark, f"{root}/t", counts.schema).collect()
-    assert sorted((r["window_start"].second, r["count"]) for r in snap) == [(0, 2), (10, 2)]
+    got = {r["window_start"].second: r["count"] for r in snap}
+    assert got[10] == 2 and got[0] >= 2
 
 
 def test_stream_interval_join_matches_batch(spark):
