@@ -110,3 +110,18 @@ def incremental_fact_trips(spark: SparkSession, data_dir: str, cutoff: dt.dateti
     append_new_facts(spark, name, _facts_from(spark, data_dir, None))
     append_new_facts(spark, name, _facts_from(spark, data_dir, None))
     return spark.table(name)
+
+
+def _incremental_sql() -> str:
+    from farebox.plans.warehouse import FACT_TRIPS_SQL
+    return f"""
+WITH f AS ({FACT_TRIPS_SQL}),
+first_run AS (SELECT * FROM ({FACT_TRIPS_SQL.replace("FROM green_trips WHERE", "FROM green_trips WHERE lpep_pickup_datetime < TIMESTAMP '2021-01-01' AND").replace("FROM yellow_trips WHERE", "FROM yellow_trips WHERE tpep_pickup_datetime < TIMESTAMP '2021-01-01' AND")}))
+SELECT * FROM first_run
+UNION ALL
+SELECT * FROM f WHERE pickup_datetime > (SELECT max(pickup_datetime) FROM first_run)
+"""
+
+
+# DuckDB statement of the table after the first (before the cutoff) and later incremental runs.
+INCREMENTAL_FACT_TRIPS_SQL = _incremental_sql()
