@@ -23,12 +23,6 @@ from pyspark.sql.window import Window
 DEFAULT_CHUNK = 1 << 20
 
 
-def _chunk_columns(order: list[str], chunk_size: int) -> list[Column]:
-    """Chunk key: all order columns but the last, and the last divided by the chunk size."""
-    *lead, last = order
-    return [F.col(c) for c in lead] + [F.floor(F.col(last) / chunk_size).alias("_chunk")]
-
-
 def running_number(df: DataFrame, group: list[str], order: list[str], out: str = "n",
                    chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
     """1-based position of each row within its ``group`` in ``order`` order (last order column integral).
@@ -94,7 +88,7 @@ def trailing_count(df: DataFrame, key: str, ts: str, span_seconds: int, ids: lis
 
     Rows of bucket b (width ``span``) are counted against the rows of b and, shifted by ``span``, the
     rows of b - 1; window partitions are (key, bucket), so their size is bounded by the key's rate.
-    ``ids`` are columns that identify a row.
+    Returns ``ids``, ``key`` and the count (one row per input row).
     """
     s = span_seconds * 1_000_000
     base = df.withColumn("_t", _micros(F.col(ts))).withColumn("_b", F.floor(F.col("_t") / s)) \
@@ -110,6 +104,6 @@ def trailing_count(df: DataFrame, key: str, ts: str, span_seconds: int, ids: lis
         "_own_le": F.sum(1 - F.col("_is_prev")).over(upto),
         "_prev_lt": F.sum("_is_prev").over(strictly_before),
         "_prev_all": F.sum("_is_prev").over(part),
-    }).where(F.col("_is_prev") == 0).select(
-        "_rid", (F.col("_own_le") + F.col("_prev_all") - F.col("_prev_lt")).cast("long").alias(out))
-    return base.join(counted, "_rid").drop("_t", "_b", "_rid")
+    }).where(F.col("_is_prev") == 0)
+    return counted.select(*[F.col(f"_rid.{c}").alias(c) for c in ids], key,
+                          (F.col("_own_le") + F.col("_prev_all") - F.col("_prev_lt")).cast("long").alias(out))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from farebox.operators.relational import sized_broadcast
 from farebox.plans.staging import stage_trips
 from farebox.plans.warehouse import (DataCheckError, dim_zones, fact_trips, monthly_zone_revenue, zone_seed)
+from farebox.sinks.tables import materialize
 from farebox.sources.tables import read_table
 
 ACCEPTED_PAYMENT_TYPES = (1, 2, 3, 4, 5, 6)
@@ -132,11 +133,17 @@ def declared_checks() -> list[Check]:
     return checks
 
 
-def warehouse_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The staging models, the raw seed and the mart as lazy plans over a data folder."""
+def warehouse_models(spark: SparkSession, data_dir: str, materialized: bool = True) -> dict[str, DataFrame]:
+    """The staging models, the raw seed and the mart over a data folder.
+
+    With ``materialized`` the staged models are written once to the shared work folder, so the
+    checks that read them share one deduplication instead of repeating it per check.
+    """
     seed = zone_seed(read_table(spark, data_dir, "taxi_zones"))
     green = stage_trips(read_table(spark, data_dir, "green_trips"), "green")
     yellow = stage_trips(read_table(spark, data_dir, "yellow_trips"), "yellow")
+    if materialized:
+        green, yellow = materialize(green, "stg_green_tripdata"), materialize(yellow, "stg_yellow_tripdata")
     mart = monthly_zone_revenue(fact_trips(green, yellow, dim_zones(seed)))
     return {"taxi_zone_lookup": seed, "stg_green_tripdata": green, "stg_yellow_tripdata": yellow,
             "dm_monthly_zone_revenue": mart}
@@ -146,9 +153,10 @@ def warehouse_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
 # Jobs
 # ---------------------------------------------------------------------------------------------
 
-def _staging(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {"stg_green_tripdata": stage_trips(read_table(spark, data_dir, "green_trips"), "green"),
-            "stg_yellow_tripdata": stage_trips(read_table(spark, data_dir, "yellow_trips"), "yellow")}
+def _staging(spark: SparkSession, data_dir: str, materialized: bool = False) -> dict[str, DataFrame]:
+    staged = {"stg_green_tripdata": stage_trips(read_table(spark, data_dir, "green_trips"), "green"),
+              "stg_yellow_tripdata": stage_trips(read_table(spark, data_dir, "yellow_trips"), "yellow")}
+    return {m: materialize(df, m) for m, df in staged.items()} if materialized else staged
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -178,7 +186,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str, values=ACCEPTED_PA
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     seed = zone_seed(read_table(spark, data_dir, "taxi_zones"))
     return _union([relationship_failures(df, m, c, seed, "locationid")
-                   for m, df in _staging(spark, data_dir).items()
+                   for m, df in _staging(spark, data_dir, materialized=True).items()
                    for c in ("pickup_locationid", "dropoff_locationid")])
 
 

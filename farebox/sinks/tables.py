@@ -46,6 +46,17 @@ def write_table(df: DataFrame, name: str, location: str | None = None, mode: str
     return spark.table(name)
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result once to the shared work folder and read it back.
+
+    Later steps then read column-pruned Parquet instead of recomputing the plan, the lineage is cut,
+    and a lost executor costs a re-read rather than a recomputation.
+    """
+    path = f"{work_dir(df.sparkSession, 'intermediate', name)}/data"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", compression: str | None = None,
                   files: int | None = None, partition_by: list[str] | None = None) -> None:
     """Parquet sink.  ``mode`` is 'overwrite', 'append' or 'errorifexists'; ``files`` evens the output
