@@ -46,6 +46,12 @@ def write_table(df: DataFrame, name: str, location: str | None = None, mode: str
     return spark.table(name)
 
 
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Remove a table (or view) from the catalog if it exists."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"DROP VIEW IF EXISTS {name}")
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate result once to the shared work folder and read it back.
 
