@@ -47,3 +47,19 @@ def band_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key:
     right_cols = [f for f in right.schema.fields]
     padded = lonely.select(*left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in right_cols])
     return pairs.select(*left.columns, *[f.name for f in right_cols]).unionByName(padded)
+
+
+def band_full_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, left_ts: str, right_ts: str,
+                   within_seconds: int, left_ids: list[str], right_ids: list[str],
+                   residual: Column | None = None) -> DataFrame:
+    """Full outer form of ``band_join``: unmatched rows of either side appear once, padded with nulls.
+
+    ``left_ids`` and ``right_ids`` identify a row of each side.
+    """
+    pairs = band_join(left, right, left_key, right_key, left_ts, right_ts, within_seconds, residual)
+    lonely_left = left.join(pairs.select(*left_ids).distinct(), left_ids, "left_anti")
+    lonely_right = right.join(pairs.select(*right_ids).distinct(), right_ids, "left_anti")
+    cols = left.columns + right.columns
+    pad = lambda df, other: df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(other.schema[c].dataType)
+                                        .alias(c) for c in cols])
+    return pairs.select(*cols).unionByName(pad(lonely_left, right)).unionByName(pad(lonely_right, left))

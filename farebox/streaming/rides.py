@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from farebox.operators.intervals import band_join, band_left_join
+from farebox.operators.intervals import band_full_join, band_join, band_left_join
 from farebox.operators.ordered import gap_sessions, prior_max, running_number, sessions_from_summary, trailing_count
 from farebox.operators.relational import sized_broadcast
 from farebox.session import ship_by_value, work_dir
@@ -363,6 +363,26 @@ def ride_pickup_pairs(messages: DataFrame, outer: bool = False) -> DataFrame:
                          F.col("tpep_dropoff_datetime").alias("lastDropoffTime"))
 
 
+def ride_pickup_full_pairs(messages: DataFrame) -> DataFrame:
+    """Full outer form: every valid ride and every valid pickup record appears, paired where the
+    interval-join condition holds and padded with nulls otherwise."""
+    rides_ = topics.decode_rides(messages).select(
+        F.col("partition").alias("ride_partition"), F.col("offset").alias("ride_offset"), "key", "timestamp",
+        "VendorID", "tpep_dropoff_datetime")
+    picks = topics.decode_pickups(messages).select(
+        F.col("partition").alias("pickup_partition"), F.col("offset").alias("pickup_offset"),
+        F.col("PULocationID").cast("string").alias("p_key"), F.col("timestamp").alias("p_timestamp"), "PULocationID",
+        F.col("tpep_pickup_datetime").alias("pickupTime"))
+    joined = band_full_join(rides_, picks, "key", "p_key", "timestamp", "p_timestamp", JOIN_WITHIN,
+                            ["ride_partition", "ride_offset"], ["pickup_partition", "pickup_offset"], _payload_close())
+    return joined.select("ride_partition", "ride_offset", "key", "VendorID", "pickup_partition", "pickup_offset",
+                         "PULocationID", "pickupTime", F.col("tpep_dropoff_datetime").alias("lastDropoffTime"))
+
+
+def ride_pickup_full_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ride_pickup_full_pairs(_messages(spark, data_dir))
+
+
 def ride_pickup_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interval join, written to files as the output topic and read back."""
     out = work_dir(spark, "topics", "vendor_info")
@@ -652,6 +672,18 @@ FROM ({VALID_RIDES_SQL}) r LEFT JOIN ({_PICKUPS_SQL}) p ON r.key = p.p_key
   AND abs(epoch_us(p.pickupTime) - epoch_us(r.tpep_dropoff_datetime)) < 660000000
 """
 
+RIDE_PICKUP_FULL_OUTER_JOIN_SQL = f"""
+WITH p AS (
+  SELECT partition AS pickup_partition, "offset" AS pickup_offset, * FROM ({_PICKUPS_SQL.replace(
+      'SELECT CAST(', 'SELECT partition, "offset", CAST(', 1)})
+)
+SELECT r.partition AS ride_partition, r."offset" AS ride_offset, r.key, r.VendorID, p.pickup_partition,
+       p.pickup_offset, p.PULocationID, p.pickupTime, r.tpep_dropoff_datetime AS lastDropoffTime
+FROM ({VALID_RIDES_SQL}) r FULL OUTER JOIN p ON r.key = p.p_key
+  AND abs(epoch_us(r."timestamp") - epoch_us(p.p_timestamp)) <= 1200000000
+  AND abs(epoch_us(p.pickupTime) - epoch_us(r.tpep_dropoff_datetime)) < 660000000
+"""
+
 RIDE_ZONE_ENRICH_SQL = f"""
 SELECT r.partition, r."offset", r.PULocationID, pz.Borough AS pickup_borough, pz.Zone AS pickup_zone,
        r.DOLocationID, dz.Borough AS dropoff_borough, dz.Zone AS dropoff_zone

@@ -64,3 +64,24 @@ def test_kth_smallest_and_lower_median(spark):
         assert kth_smallest(df, "x", k) == present[k - 1]
     assert lower_median(df, "x") == present[math.ceil(len(present) / 2) - 1]
     assert kth_smallest(df, "x", len(present) + 1) is None
+
+
+def test_band_joins_match_brute_force(spark):
+    from farebox.operators.intervals import band_full_join, band_join, band_left_join
+    rng = random.Random(9)
+    base = dt.datetime(2021, 1, 1)
+    left = [(i, rng.choice(["a", "b", None]), base + dt.timedelta(seconds=rng.randrange(0, 3600))) for i in range(60)]
+    right = [(j, rng.choice(["a", "b", "c"]), base + dt.timedelta(seconds=rng.randrange(0, 3600))) for j in range(60)]
+    l_df = spark.createDataFrame(left, "lid int, k string, lt timestamp")
+    r_df = spark.createDataFrame(right, "rid int, rk string, rt timestamp")
+    want = {(a[0], b[0]) for a in left for b in right
+            if a[1] is not None and a[1] == b[1] and abs((a[2] - b[2]).total_seconds()) <= 300}
+    inner = {(r["lid"], r["rid"]) for r in band_join(l_df, r_df, "k", "rk", "lt", "rt", 300).collect()}
+    assert inner == want
+    lefts = band_left_join(l_df, r_df, "k", "rk", "lt", "rt", 300, ["lid"]).collect()
+    assert {(r["lid"], r["rid"]) for r in lefts if r["rid"] is not None} == want
+    assert {r["lid"] for r in lefts if r["rid"] is None} == {a[0] for a in left} - {p[0] for p in want}
+    full = band_full_join(l_df, r_df, "k", "rk", "lt", "rt", 300, ["lid"], ["rid"]).collect()
+    assert {r["rid"] for r in full if r["lid"] is None} == {b[0] for b in right} - {p[1] for p in want}
+    assert len(full) == len(want) + len({a[0] for a in left} - {p[0] for p in want}) + \
+        len({b[0] for b in right} - {p[1] for p in want})
