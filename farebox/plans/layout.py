@@ -368,3 +368,42 @@ WHERE CAST(tpep_pickup_datetime AS DATE) >= DATE '2021-06-30' - INTERVAL 30 DAY
 """
 
 ZONE_DELETE_SQL = "SELECT * FROM taxi_zones WHERE NOT coalesce(LocationID = 142, false)"
+
+
+# ---------------------------------------------------------------------------------------------
+# Scan footprint of the layouts
+# ---------------------------------------------------------------------------------------------
+
+def _file_bytes(spark: SparkSession, files: list[str]) -> int:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        total += p.getFileSystem(conf).getFileStatus(p).getLen()
+    return total
+
+
+def scan_footprint(queries: dict[str, DataFrame]) -> DataFrame:
+    """Files and bytes each query's scans select after partition pruning (from the planned file lists)."""
+    spark = next(iter(queries.values())).sparkSession
+    rows = []
+    for name, q in queries.items():
+        files = q.inputFiles()
+        rows.append((name, len(files), _file_bytes(spark, files)))
+    return spark.createDataFrame(rows, "layout string, files bigint, bytes bigint")
+
+
+def partition_scan_footprint(spark: SparkSession, data_dir: str, start: dt.date = dt.date(2019, 6, 1),
+                             end: dt.date = dt.date(2019, 6, 30)) -> DataFrame:
+    """Files and bytes read by 'distinct vendors in June 2019' from the plain, the date-partitioned and the
+    clustered table, and by the one-vendor count from the clustered table."""
+    tables = build_trip_tables(read_table(spark, data_dir, "yellow_trips"))
+    lo, hi = dt.datetime.combine(start, dt.time()), dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
+    plain = tables["plain"].where((F.col("tpep_pickup_datetime") >= F.lit(lo)) & (F.col("tpep_pickup_datetime") < F.lit(hi))) \
+        .select("VendorID").distinct()
+    return scan_footprint({
+        "plain": plain,
+        "partitioned": distinct_vendors(tables["partitioned"], start, end),
+        "partitioned_clustered": distinct_vendors(tables["clustered"], start, end),
+    })
