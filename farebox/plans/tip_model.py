@@ -369,12 +369,17 @@ REQUEST_SCHEMA = T.StructType([T.StructField("instances", T.ArrayType(T.StructTy
     [T.StructField(f, T.StringType()) for f in INSTANCE_FIELDS])))])
 
 
-def request_instances(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+def request_instances(requests: DataFrame, retry_window: str = "1 hour") -> tuple[DataFrame, DataFrame]:
     """Instances of well-formed scoring requests (one per request id), and the quarantined bodies.
 
     Every field is read as text first, so 1 and '1' are the same category; numbers are then cast.
+    On a stream, retried requests are dropped within ``retry_window`` of event time (the state for
+    a request id is kept only that long).
     """
-    unique = requests.dropDuplicates(["request_id"])
+    if requests.isStreaming:
+        unique = requests.withWatermark("received_at", retry_window).dropDuplicatesWithinWatermark(["request_id"])
+    else:
+        unique = requests.dropDuplicates(["request_id"])
     parsed = unique.withColumn("_req", F.when(F.json_object_keys("body").isNotNull(),
                                               F.from_json("body", REQUEST_SCHEMA)))
     ok = F.col("_req.instances").isNotNull()
@@ -387,9 +392,9 @@ def request_instances(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, bad
 
 
-def score_requests(model: TipModel, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+def score_requests(model: TipModel, requests: DataFrame, retry_window: str = "1 hour") -> tuple[DataFrame, DataFrame]:
     """Score request instances with a model; works on batch and streaming request frames."""
-    rows, bad = request_instances(requests)
+    rows, bad = request_instances(requests, retry_window)
     scored = model.pipeline.transform(model_inputs(rows))
     return scored.select("request_id", "instance_index", "predicted_tip_amount"), bad
 

@@ -178,7 +178,9 @@ def upsert_snapshot(root: str, keys: list[str]):
     """A ``foreachBatch`` function keeping one current row per key at ``root``.
 
     Batch n writes the merged table to ``v=n`` (overwriting a half-written attempt), so a retried
-    batch gives the same snapshot and readers always see a complete version.
+    batch gives the same snapshot and readers always see a complete version.  Each batch rewrites the
+    whole table, so this suits results bounded by key cardinality (per vendor, per payment type);
+    results that grow with time, such as closed windows, belong in an append-mode file sink.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

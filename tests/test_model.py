@@ -88,3 +88,23 @@ def test_tuning_marks_one_optimal_trial(spark):
     opt = [r for r in rows if r["is_optimal"]][0]
     assert opt["eval_loss"] == min(r["eval_loss"] for r in rows)
     assert all(0 <= r["l1_reg"] <= 20 and r["l2_reg"] in (0.0, 0.1, 1.0, 10.0) for r in rows)
+
+
+def test_request_scoring_on_a_stream_equals_batch(spark, sf0001):
+    import os
+    from farebox.sources.tables import read_table, table_path
+    from farebox.streaming.topics import run_available, topic_stream
+    model = tm.train(tm.feature_rows(read_table(spark, sf0001, "yellow_trips")))
+    batch, _ = tm.score_requests(model, read_table(spark, sf0001, "tip_requests"))
+    stream = topic_stream(spark, table_path(sf0001, "tip_requests"))
+    scored, _ = tm.score_requests(model, stream)
+    out = tempfile.mkdtemp(prefix="scores-")
+    w = scored.writeStream.format("parquet").option("path", os.path.join(out, "d")) \
+        .option("checkpointLocation", os.path.join(out, "cp")).outputMode("append")
+    run_available(w, "request_scoring_test")
+    got = spark.read.parquet(os.path.join(out, "d")).collect()
+    want = batch.collect()
+    key = lambda r: (r["request_id"], r["instance_index"])
+    assert sorted(map(key, got)) == sorted(map(key, want))
+    w_map = {key(r): r["predicted_tip_amount"] for r in want}
+    assert all(abs(r["predicted_tip_amount"] - w_map[key(r)]) < 1e-9 for r in got)
