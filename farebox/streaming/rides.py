@@ -291,29 +291,37 @@ def persistent_sessions(spark: SparkSession, stream: DataFrame, root: str, gap_s
                         name: str = "payment_type_sessions") -> DataFrame:
     """Keep the session table current as a restartable query and return the current sessions.
 
-    Each micro-batch folds its records into per-(payment type, gap-wide bucket) summaries stored as a
-    versioned snapshot (idempotent per batch id); sessions are merged from the summaries on read.
-    Progress lives in the checkpoint, so a restart resumes from the stored offsets and neither
-    recounts nor misses records.  The stored state is one small row per active bucket.
+    Each micro-batch folds its own records into per-(payment type, gap-wide bucket) summaries and
+    writes only that delta, to ``batch=<id>`` (a retried batch overwrites its own folder, so output is
+    exactly once).  Sessions are merged from all deltas on read: a partial aggregate per bucket, then
+    the ordered merge over one small row per active bucket.  Progress lives in the checkpoint, so a
+    restart resumes from the stored offsets and neither recounts nor misses records.
     """
     g = gap_seconds * 1_000_000
     table = f"{root}/summary"
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
         fresh = batch.where(F.col("payment_type").isNotNull()).groupBy(
             "payment_type", F.floor(F.unix_micros("timestamp") / g).cast("long").alias("_bucket")).agg(
             F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"),
             F.count(F.lit(1)).alias("_n"))
-        current = topics.read_snapshot(s, table, SUMMARY_SCHEMA)
-        merged = current.unionByName(fresh).groupBy("payment_type", "_bucket").agg(
-            F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("_n").cast("long").alias("_n"))
-        merged.write.mode("overwrite").parquet(f"{table}/v={batch_id:012d}")
+        fresh.write.mode("overwrite").parquet(f"{table}/batch={batch_id:012d}")
 
-    rides = topics.decode_rides(stream).select("payment_type", "timestamp")
-    w = rides.writeStream.foreachBatch(fold).option("checkpointLocation", f"{root}/_checkpoint")
+    rides_ = topics.decode_rides(stream).select("payment_type", "timestamp")
+    w = rides_.writeStream.foreachBatch(fold).option("checkpointLocation", f"{root}/_checkpoint")
     topics.run_available(w, name)
-    summary = topics.read_snapshot(spark, table, SUMMARY_SCHEMA)
+    return current_sessions(spark, table, gap_seconds)
+
+
+def current_sessions(spark: SparkSession, table: str, gap_seconds: int = SESSION_GAP) -> DataFrame:
+    """The session table merged from the per-batch bucket summaries stored at ``table``."""
+    fs, p = topics._fs(spark, table)
+    if not fs.exists(p):
+        return spark.createDataFrame([], "payment_type string, session_start timestamp, session_end timestamp, "
+                                         "count bigint")
+    deltas = spark.read.schema(SUMMARY_SCHEMA).parquet(table)
+    summary = deltas.groupBy("payment_type", "_bucket").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("_n").cast("long").alias("_n"))
     return sessions_from_summary(summary, "payment_type", gap_seconds).select(
         "payment_type", "session_start", "session_end", "count")
 
