@@ -236,8 +236,9 @@ def expire_partitions(spark: SparkSession, name: str, as_of: dt.date, retention_
             continue
         if dt.date.fromisoformat(value) < floor:
             old.append(value)
-    for value in old:
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (pickup_date = '{value}')")
+    for i in range(0, len(old), 500):
+        specs = ", ".join(f"PARTITION (pickup_date = '{v}')" for v in old[i:i + 500])
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")
     return old
 
 
