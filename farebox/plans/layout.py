@@ -297,10 +297,12 @@ def zone_delete(spark: SparkSession, data_dir: str, location_id: int = 142) -> D
     return delete_rows(spark, "zones", f"LocationID = {int(location_id)}")
 
 
-def catalog_listing(spark: SparkSession, exclude: tuple[str, ...] = ("information_schema", "sys")) -> DataFrame:
-    """User tables and their columns: one row per (database, table, column) with its type.
+def catalog_listing(spark: SparkSession, exclude: tuple[str, ...] = ("information_schema", "sys"),
+                    with_row_counts: bool = True) -> DataFrame:
+    """User tables and their columns: one row per (database, table, column) with its type, and each
+    table's row count (a count over the table, which Parquet answers from file footers).
 
-    Built from the catalog's metadata (no data is read).
+    Names and types come from the catalog's metadata; temporary views are left out.
     """
     rows = []
     for db in spark.catalog.listDatabases():
@@ -309,15 +311,16 @@ def catalog_listing(spark: SparkSession, exclude: tuple[str, ...] = ("informatio
         for t in spark.catalog.listTables(db.name):
             if t.isTemporary:
                 continue
+            n = spark.table(f"`{db.name}`.`{t.name}`").count() if with_row_counts else None
             for i, c in enumerate(spark.catalog.listColumns(t.name, db.name)):
-                rows.append((db.name, t.name, t.tableType, i + 1, c.name, c.dataType, bool(c.isPartition)))
+                rows.append((db.name, t.name, t.tableType, i + 1, c.name, c.dataType, bool(c.isPartition), n))
     schema = ("database string, table_name string, table_type string, ordinal int, column_name string, "
-              "data_type string, is_partition boolean")
+              "data_type string, is_partition boolean, table_rows bigint")
     return spark.createDataFrame(rows, schema)
 
 
 def table_catalog_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the trip and zone tables of a data folder as external tables, then list the catalog."""
+    """Register the trip and zone tables of a data folder as external tables, then list and describe them."""
     from farebox.sources.tables import table_path
     for name in ("yellow_trips", "green_trips", "fhv_trips", "hvfhv_trips", "taxi_zones"):
         spark.sql(f"DROP TABLE IF EXISTS {name}")

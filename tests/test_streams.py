@@ -168,3 +168,18 @@ def test_conform_versions(spark):
     got = sorted((r["offset"], r["vendor_id"], r["pu_location_id"]) for r in accepted.collect())
     assert got == [(0, "1", None), (1, "2", 7)]
     assert sorted(r["offset"] for r in rejected.collect()) == [2, 3, 4, 5]
+
+
+def test_binary_records_decode_with_the_avro_library(spark):
+    # The Avro Java library bundled with Spark reads the encoded bytes with the declared schema.
+    df = spark.createDataFrame([(2, 3, 4.25), (1, 0, 0.0)], "VendorID int, passenger_count int, trip_distance double")
+    messages, _ = rides.binary_rides(df)
+    jvm = spark.sparkContext._jvm
+    schema = jvm.org.apache.avro.Schema.Parser().parse(rides.AVRO_RIDE_SCHEMA)
+    reader = jvm.org.apache.avro.generic.GenericDatumReader(schema)
+    decoded = []
+    for row in messages.orderBy("key").collect():
+        decoder = jvm.org.apache.avro.io.DecoderFactory.get().binaryDecoder(bytearray(row["value"]), None)
+        decoded.append(json.loads(reader.read(None, decoder).toString()))
+    assert decoded == [{"vendor_id": "1", "passenger_count": 0, "trip_distance": 0.0},
+                       {"vendor_id": "2", "passenger_count": 3, "trip_distance": 4.25}]
