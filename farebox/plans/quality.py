@@ -281,11 +281,11 @@ def source_freshness(spark: SparkSession, data_dir: str, as_of: dt.datetime | No
 # DuckDB statements of the check jobs over the raw tables (staging as in the warehouse statements).
 
 def _staged_sql():
-    from farebox.plans.warehouse import STG_GREEN_TRIPDATA_SQL, STG_YELLOW_TRIPDATA_SQL
-    return STG_GREEN_TRIPDATA_SQL, STG_YELLOW_TRIPDATA_SQL
+    from farebox.plans.warehouse import MONTHLY_ZONE_REVENUE_SQL, STG_GREEN_TRIPDATA_SQL, STG_YELLOW_TRIPDATA_SQL
+    return STG_GREEN_TRIPDATA_SQL, STG_YELLOW_TRIPDATA_SQL, MONTHLY_ZONE_REVENUE_SQL
 
 
-_G, _Y = _staged_sql()
+_G, _Y, _MART = _staged_sql()
 
 CHECK_ACCEPTED_VALUES_SQL = f"""
 SELECT 'stg_green_tripdata' AS model, payment_type AS value, count(*) AS failures FROM ({_G})
@@ -318,7 +318,8 @@ CHECK_NOT_NULL_SQL = f"""
 SELECT 'stg_green_tripdata' AS model, 'tripid' AS column_name, count(*) FILTER (WHERE tripid IS NULL) AS failures
 FROM ({_G})
 UNION ALL SELECT 'stg_yellow_tripdata', 'tripid', count(*) FILTER (WHERE tripid IS NULL) FROM ({_Y})
-UNION ALL SELECT 'dm_monthly_zone_revenue', 'revenue_monthly_total_amount', 0
+UNION ALL SELECT 'dm_monthly_zone_revenue', 'revenue_monthly_total_amount',
+                 count(*) FILTER (WHERE revenue_monthly_total_amount IS NULL) FROM ({_MART})
 """
 
 CLEANING_AUDIT_SQL = """
