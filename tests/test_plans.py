@@ -52,3 +52,15 @@ def test_staging_dedup_combines_before_the_shuffle(spark, sf0001):
     from farebox.plans.staging import stage_trips
     plan = _plan(stage_trips(read_table(spark, sf0001, "yellow_trips"), "yellow"))
     assert "partial_min" in plan
+
+
+def test_order_dependent_windows_are_bounded_by_chunk_or_bucket(spark, sf0001):
+    from farebox.streaming import rides, topics
+    msgs = read_table(spark, sf0001, "ride_messages")
+    decoded = topics.decode_rides(msgs)
+    for df in (rides.running_count(decoded), rides.sliding_counts(decoded)):
+        windows = [line for line in _plan(df).splitlines() if line.strip().startswith("Window [") or " Window [" in line]
+        assert windows
+        for w in windows:
+            spec = w.split("], [", 1)[1] if "], [" in w else w
+            assert "_chunk" in spec or "_b" in spec, w
