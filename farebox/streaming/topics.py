@@ -30,14 +30,16 @@ PUBLISH_OPTIONS = {"timestampFormat": RIDE_TIME_FORMAT, "ignoreNullFields": "fal
 # Sources
 # ---------------------------------------------------------------------------------------------
 
-def topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                 schema: T.StructType | None = None) -> DataFrame:
     """A streaming frame over a folder (or one file) of envelope records stored as Parquet.
 
     A single file is read through its folder with a file-name filter, since a file source watches
-    folders.  The schema is taken from the files' metadata, not inferred from data.
+    folders.  Without ``schema`` (for example ``schemas.MESSAGE_ENVELOPE``, needed when the folder is
+    still empty) the schema is taken from the files' metadata, not inferred from data.
     """
     configure(spark)
-    schema = spark.read.parquet(path).schema
+    schema = schema or spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

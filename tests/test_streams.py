@@ -183,3 +183,15 @@ def test_binary_records_decode_with_the_avro_library(spark):
         decoded.append(json.loads(reader.read(None, decoder).toString()))
     assert decoded == [{"vendor_id": "1", "passenger_count": 0, "trip_distance": 0.0},
                        {"vendor_id": "2", "passenger_count": 3, "trip_distance": 4.25}]
+
+
+def test_stream_starts_on_an_empty_topic_with_a_declared_schema(spark):
+    from farebox.schemas import MESSAGE_ENVELOPE
+    src = tempfile.mkdtemp(prefix="topic-")
+    root = tempfile.mkdtemp(prefix="run-")
+    stream = topics.topic_stream(spark, src, schema=MESSAGE_ENVELOPE)
+    rides.stream_to_files(topics.decode_rides(stream), f"{root}/d", f"{root}/cp", "empty_topic_test")
+    _batch_file(spark, src, 0, [_message(0, "1", 1)])
+    stream = topics.topic_stream(spark, src, schema=MESSAGE_ENVELOPE)
+    rides.stream_to_files(topics.decode_rides(stream), f"{root}/d", f"{root}/cp", "empty_topic_test")
+    assert spark.read.parquet(f"{root}/d").count() == 1
