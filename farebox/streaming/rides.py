@@ -403,17 +403,21 @@ def ride_pickup_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ride_pickup_join_stream(stream: DataFrame, grace: str = "5 minutes", outer: bool = False) -> DataFrame:
-    """Stream-stream form: both sides watermarked by ``grace``, equality on key plus the time band, so
-    Spark can drop join state once the watermark passes the band."""
-    rides = keyed_rides(stream).select("key", F.col("timestamp").alias("r_timestamp"), "VendorID",
-                                       "tpep_dropoff_datetime").withWatermark("r_timestamp", grace)
+    """Stream-stream form: both sides watermarked by ``grace``, equality on key plus the time band and
+    the payload-time condition, so Spark can drop join state once the watermark passes the band.
+
+    With ``outer`` a ride without a partner is emitted with null pickup columns once the watermark
+    has passed its band.
+    """
+    rides_ = keyed_rides(stream) if not outer else topics.decode_rides(stream)
+    rides_ = rides_.select("key", F.col("timestamp").alias("r_timestamp"), "VendorID",
+                           "tpep_dropoff_datetime").withWatermark("r_timestamp", grace)
     picks = _pickups(stream).withWatermark("p_timestamp", grace)
     cond = (F.col("key") == F.col("p_key")) & \
         (F.col("p_timestamp") >= F.col("r_timestamp") - F.expr(f"INTERVAL {JOIN_WITHIN} SECONDS")) & \
-        (F.col("p_timestamp") <= F.col("r_timestamp") + F.expr(f"INTERVAL {JOIN_WITHIN} SECONDS"))
-    joined = rides.join(picks, cond, "left" if outer else "inner")
-    if not outer:
-        joined = joined.where(_payload_close())
+        (F.col("p_timestamp") <= F.col("r_timestamp") + F.expr(f"INTERVAL {JOIN_WITHIN} SECONDS")) & \
+        _payload_close()
+    joined = rides_.join(picks, cond, "left" if outer else "inner")
     return joined.select("key", "VendorID", "PULocationID", "pickupTime",
                          F.col("tpep_dropoff_datetime").alias("lastDropoffTime"))
 

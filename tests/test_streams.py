@@ -195,3 +195,21 @@ def test_stream_starts_on_an_empty_topic_with_a_declared_schema(spark):
     stream = topics.topic_stream(spark, src, schema=MESSAGE_ENVELOPE)
     rides.stream_to_files(topics.decode_rides(stream), f"{root}/d", f"{root}/cp", "empty_topic_test")
     assert spark.read.parquet(f"{root}/d").count() == 1
+
+
+def test_stream_left_outer_join_emits_unmatched_rides(spark):
+    src = tempfile.mkdtemp(prefix="topic-")
+    drop = "2021-01-15T18:10:00"
+    pick = lambda off, key, secs, when: (key, json.dumps({"PULocationID": int(key), "tpep_pickup_datetime": when}),
+                                        "rides_location", 0, off, BASE + dt.timedelta(seconds=secs), 0)
+    # A matched ride, a ride whose only pickup is 11 minutes off in payload time, and late sentinels.
+    _batch_file(spark, src, 0, [_message(0, "75", 0), pick(0, "75", 60, drop),
+                                _message(1, "80", 0), pick(1, "80", 60, "2021-01-15T18:21:00")])
+    _batch_file(spark, src, 1, [_message(2, "99", 7200), pick(2, "99", 7200, "2021-01-15T20:00:00")])
+    _batch_file(spark, src, 2, [_message(3, "98", 7300), pick(3, "98", 7300, "2021-01-15T20:01:00")])
+    root = tempfile.mkdtemp(prefix="run-")
+    stream = topics.topic_stream(spark, src, max_files_per_trigger=1)
+    rides.stream_to_files(rides.ride_pickup_join_stream(stream, outer=True), f"{root}/d", f"{root}/cp", "outer_stream_test")
+    got = {r["key"]: r for r in spark.read.parquet(f"{root}/d").collect()}
+    assert got["75"]["PULocationID"] == 75
+    assert got["80"]["PULocationID"] is None and got["80"]["pickupTime"] is None
