@@ -278,11 +278,9 @@ def unknown_dropoffs(yellow: DataFrame, zones: DataFrame) -> DataFrame:
     Catalyst plans the subquery as a null-aware anti join: a null id on either side empties the match.
     """
     spark = yellow.sparkSession
-    yellow.createOrReplaceTempView("_fb_yellow")
-    zones.createOrReplaceTempView("_fb_zones")
     return spark.sql(
         "SELECT tpep_pickup_datetime, tpep_dropoff_datetime, total_amount, PULocationID, DOLocationID "
-        "FROM _fb_yellow WHERE DOLocationID NOT IN (SELECT LocationID FROM _fb_zones)")
+        "FROM {trips} WHERE DOLocationID NOT IN (SELECT LocationID FROM {zones})", trips=yellow, zones=zones)
 
 
 def trips_unknown_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
