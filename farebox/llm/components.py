@@ -14,6 +14,14 @@ from pyspark.sql import functions as F
 from farebox.llm.common import write_and_read
 
 
+def is_stars(edges: DataFrame) -> bool:
+    """Whether every larger end (a) has one edge, and no smaller end (b) is also a larger one."""
+    ends = edges.select(F.col("a").alias("n"), F.lit(1).alias("up"), F.lit(0).alias("down")) \
+        .union(edges.select("b", F.lit(0), F.lit(1)))
+    counts = ends.groupBy("n").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return counts.where("up > 1 or (up > 0 and down > 0)").isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node of ``edges`` (a, b); ``root`` is the smallest node of its component.
 
@@ -21,13 +29,8 @@ def components(edges: DataFrame) -> DataFrame:
     ignored, so a node that has no others is missing from the result.
     """
     edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    edges, before = write_and_read(edges.distinct(), "edges"), None
-    while True:
-        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == before or not state[0]:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root")) \
-                .union(edges.select("b", "b").distinct())
-        before = state
+    edges = write_and_read(edges.distinct(), "edges")
+    while not is_stars(edges):
         both = edges.union(edges.select("b", "a"))
         least = write_and_read(both.groupBy("a").agg(F.min("b").alias("m"))
                                .select(F.col("a").alias("b"), F.least("a", "m").alias("m")), "least")
@@ -35,3 +38,4 @@ def components(edges: DataFrame) -> DataFrame:
         least = write_and_read(large.groupBy("a").agg(F.min("b").alias("m")), "least")
         small = large.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = write_and_read(small.union(least.select("a", F.col("m").alias("b"))).distinct(), "edges")
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())

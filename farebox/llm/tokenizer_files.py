@@ -58,10 +58,18 @@ class LibraryTokenizer:
         ends = np.flatnonzero(ids == mark)
         return [ids[a:b] for a, b in zip(np.r_[0, ends[:-1] + 1], ends, strict=True)]
 
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of new words.  A comma or full stop after a letter is always a piece of its own, so words
+        that differ only in it are encoded once."""
+        stems = [w[:-1] if w[-1:] in (",", ".") and w[-2:-1].isalpha() else w for w in words]
+        codes = {s: self.known.get(s[1:]) if s[:1] == " " else None for s in stems}
+        new = [s for s, ids in codes.items() if ids is None] + [",", "."]
+        codes.update(zip(new, (ids.tobytes() for ids in self.encode_pieces(new)), strict=True))
+        return [codes[s] if s == w else codes[s] + codes[w[-1]] for s, w in zip(stems, words, strict=True)]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts as little-endian unsigned 32-bit integers."""
-        found = word_values(texts, self.known, lambda w: [a.tobytes() for a in self.encode_pieces(w)], self.added) \
-            if self.by_word else [None] * len(texts)
+        found = word_values(texts, self.known, self.encode_words, self.added) if self.by_word else [None] * len(texts)
         return [b"".join(v) if v is not None else self.encode_whole(t) for t, v in zip(texts, found, strict=True)]
 
     def encode_whole(self, text: str) -> bytes:
