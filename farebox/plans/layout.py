@@ -320,11 +320,11 @@ def catalog_listing(spark: SparkSession, exclude: tuple[str, ...] = ("informatio
 
 
 def table_catalog_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the trip and zone tables of a data folder as external tables, then list and describe them."""
+    """List and describe the user's tables, after registering those trip and zone tables of a data folder
+    whose names are still free as external tables.  Tables that exist stay as they are."""
     from farebox.sources.tables import table_path
     for name in ("yellow_trips", "green_trips", "fhv_trips", "hvfhv_trips", "taxi_zones"):
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{table_path(data_dir, name)}'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{table_path(data_dir, name)}'")
     return catalog_listing(spark)
 
 

@@ -38,11 +38,8 @@ _PICKUP = {"green": "lpep_pickup_datetime", "yellow": "tpep_pickup_datetime"}
 _DROPOFF = {"green": "lpep_dropoff_datetime", "yellow": "tpep_dropoff_datetime"}
 
 
-def stage_trips(raw: DataFrame, feed: str, limit: int | None = None) -> DataFrame:
-    """Stage a green or yellow feed into the 21 staging columns.
-
-    ``limit`` is an optional development cap on the output rows; it is off unless asked for.
-    """
+def stage_trips(raw: DataFrame, feed: str) -> DataFrame:
+    """Stage a green or yellow feed into the 21 staging columns."""
     pickup, dropoff = _PICKUP[feed], _DROPOFF[feed]
     if feed == "yellow":
         raw = raw.withColumn("trip_type", F.lit(1))
@@ -68,7 +65,7 @@ def stage_trips(raw: DataFrame, feed: str, limit: int | None = None) -> DataFram
         F.col("congestion_surcharge").cast(MONEY).alias("congestion_surcharge"),
     )
     staged = staged.select(*STAGED_COLUMNS)
-    return staged.limit(limit) if limit is not None else staged
+    return staged
 
 
 FHV_STAGED_COLUMNS = [
@@ -77,8 +74,7 @@ FHV_STAGED_COLUMNS = [
 ]
 
 
-def stage_fhv(raw: DataFrame, start: dt.date = dt.date(2019, 1, 1), end: dt.date = dt.date(2019, 12, 31),
-              limit: int | None = None) -> DataFrame:
+def stage_fhv(raw: DataFrame, start: dt.date = dt.date(2019, 1, 1), end: dt.date = dt.date(2019, 12, 31)) -> DataFrame:
     """Stage for-hire trips whose pickup date lies in [start, end] and that carry a base; no dedup."""
     lo = dt.datetime.combine(start, dt.time())
     hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
@@ -96,7 +92,7 @@ def stage_fhv(raw: DataFrame, start: dt.date = dt.date(2019, 1, 1), end: dt.date
         F.col("dropoff_datetime").cast("timestamp").alias("dropoff_datetime"),
         F.col("SR_Flag").try_cast("int").alias("shared_flag"),
     )
-    return staged.limit(limit) if limit is not None else staged
+    return staged
 
 
 def expose_view(df: DataFrame, name: str) -> DataFrame:

@@ -10,7 +10,6 @@ fresh folder of its own, made once per session.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -60,13 +59,16 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and materialised tables.
 
     Reads ``spark.checkpoint.dir`` from the session.  Only when it is unset is a private folder
-    created and recorded in the session, so that later calls in the same session reuse it.
+    created and recorded in the session, so that later calls in the same session reuse it; that is for
+    local sessions only, since executors on other machines could not read it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if sc.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="farebox-")
         sc.setCheckpointDir(root)
     elif not sc.getCheckpointDir():
@@ -81,6 +83,6 @@ def work_dir(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
     if fresh:
         name = f"{name}-{uuid.uuid4().hex[:12]}" if name else uuid.uuid4().hex[:12]
     path = f"{root}/farebox/{name}"
-    if "://" not in path or path.startswith("file://"):
-        os.makedirs(path.replace("file://", ""), exist_ok=True)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path

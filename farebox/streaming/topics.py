@@ -43,7 +43,8 @@ def topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet") and not os.path.isdir(path.replace("file://", "")):
+    fs, target = _fs(spark, path)
+    if path.endswith(".parquet") and not fs.getFileStatus(target).isDirectory():
         folder, name = os.path.split(path)
         reader = reader.option("pathGlobFilter", name)
         path = folder
@@ -67,8 +68,9 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: str, start
 # ---------------------------------------------------------------------------------------------
 
 def is_json_object(value: Column) -> Column:
-    """True when the text parses as a JSON object (invalid JSON and non-objects give false)."""
-    return F.json_object_keys(value).isNotNull()
+    """True when the whole text is one JSON object (invalid JSON, other values and text after it give false)."""
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    return F.json_object_keys(value).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def decode(messages: DataFrame, topic: str, schema: T.StructType) -> DataFrame:
@@ -155,22 +157,23 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """The newest complete snapshot folder below ``root`` (``v=<batch>`` with a success marker)."""
+def latest_version(spark: SparkSession, root: str, before: int | None = None) -> str | None:
+    """The newest complete snapshot folder below ``root`` (``v=<batch>`` with a success marker), of a batch
+    earlier than ``before`` if that is given."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return None
     best = None
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
+        if name.startswith("v=") and (before is None or int(name[2:]) < before) and fs.exists(st.getPath().suffix("/_SUCCESS")):
             if best is None or int(name[2:]) > int(best[2:]):
                 best = name
     return f"{root}/{best}" if best else None
 
 
-def read_snapshot(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    v = latest_version(spark, root)
+def read_snapshot(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    v = latest_version(spark, root, before)
     if v is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(v)
@@ -186,7 +189,8 @@ def upsert_snapshot(root: str, keys: list[str]):
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        current = read_snapshot(spark, root, batch.schema)
+        # A replayed batch starts from the version before it, not from the one it is about to replace.
+        current = read_snapshot(spark, root, batch.schema, before=batch_id)
         merged = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
         merged.write.mode("overwrite").parquet(f"{root}/v={batch_id:012d}")
     return apply
