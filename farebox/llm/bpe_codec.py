@@ -35,48 +35,45 @@ def read_ranks(data: bytes) -> dict[bytes, int]:
 class PerfectHash:
     """A minimal perfect hash of byte strings: n keys in n slots, with the key kept for comparison.
 
-    Keys fall into buckets by one half of a 64-bit hash.  Buckets are placed from the largest on; each
-    takes the first displacement that sends its keys to free slots.  Buckets of one key take the free
-    slots that are left and store the slot itself, as a negative displacement.
+    Keys fall into buckets by their 64-bit hash.  Buckets are placed from the largest on; each takes the
+    first number that, mixed into the hashes, sends its keys to free slots.  Buckets of one key take the
+    free slots that are left and store the slot itself, as a negative number.
     """
 
     def __init__(self, values: dict[bytes, int]):
         self.size = max(1, len(values))
-        self.n_buckets = self.size // 4 + 1
-        buckets: list[list[tuple[int, int, bytes]]] = [[] for _ in range(self.n_buckets)]
+        self.n_buckets = self.size // 2 + 1
+        buckets: list[list[tuple[int, bytes]]] = [[] for _ in range(self.n_buckets)]
         for key in values:
             h = xxhash.xxh3_64_intdigest(key)
-            buckets[(h >> 32) % self.n_buckets].append((h & 0xFFFFFFFF, h >> 40 | 1, key))
+            buckets[h % self.n_buckets].append((h, key))
         self.moves = [0] * self.n_buckets
         self.keys: list[bytes | None] = [None] * self.size
         self.values = [0] * self.size
-        order = sorted(range(self.n_buckets), key=lambda b: -len(buckets[b]))
         free = None
-        for b in order:
+        for b in sorted(range(self.n_buckets), key=lambda b: -len(buckets[b])):
             members = buckets[b]
             if len(members) > 1:
-                move = 0
                 while True:
-                    slots = {(low + move * step + (move * move)) % self.size for low, step, _ in members}
-                    if len(slots) == len(members) and all(self.keys[s] is None for s in slots):
+                    slots = [self.slot(h, self.moves[b]) for h, _ in members]
+                    if len(set(slots)) == len(slots) and all(self.keys[s] is None for s in slots):
                         break
-                    move += 1
-                self.moves[b] = move
-                for low, step, key in members:
-                    self._put((low + move * step + (move * move)) % self.size, key, values[key])
+                    self.moves[b] += 1
             elif members:
                 free = free or iter([s for s in range(self.size) if self.keys[s] is None])
-                slot = next(free)
-                self.moves[b] = -slot - 1
-                self._put(slot, members[0][2], values[members[0][2]])
+                slots = [next(free)]
+                self.moves[b] = -slots[0] - 1
+            for s, (_, key) in zip(slots if members else (), members, strict=True):
+                self.keys[s], self.values[s] = key, values[key]
 
-    def _put(self, slot: int, key: bytes, value: int) -> None:
-        self.keys[slot], self.values[slot] = key, value
+    def slot(self, h: int, move: int) -> int:
+        if move < 0:
+            return -move - 1
+        return (((h ^ move * 0x9E3779B97F4A7C15) * 0xD1B54A32D192ED03 & 0xFFFFFFFFFFFFFFFF) >> 32) % self.size
 
     def get(self, key: bytes) -> int | None:
         h = xxhash.xxh3_64_intdigest(key)
-        move = self.moves[(h >> 32) % self.n_buckets]
-        slot = -move - 1 if move < 0 else ((h & 0xFFFFFFFF) + move * (h >> 40 | 1) + move * move) % self.size
+        slot = self.slot(h, self.moves[h % self.n_buckets])
         return self.values[slot] if self.keys[slot] == key else None
 
 
