@@ -162,8 +162,8 @@ def identify(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_
              label_col: str = "lang", most_windows: int = 6_000) -> DataFrame:
     """Language and score of every row's whole text: (id, lang_pred, score).
 
-    The network learns from one window, at a hashed place, of each of at most ``most_windows`` rows of
-    ``labelled`` that have a text and a label, taken in the order of a hash of the text.  A text that is null or
+    The network learns from one window, at a hashed place, of each of at most ``most_windows`` different texts
+    of ``labelled`` that have a label, taken in the order of a hash of the text.  A text that is null or
     has no letter gives ``und`` with score 0, and so does every text when nothing is labelled.  Rows
     map one to one; ids, labels and other columns play no part in a prediction.
     """
@@ -172,7 +172,10 @@ def identify(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_
     known = labelled.where(text.isNotNull() & F.col(f"`{label_col}`").isNotNull()) \
         .select(F.xxhash64(text, F.lit(1)).alias("order"), F.substring(text, place, F.lit(WINDOW)).alias("window"),
                 F.col(f"`{label_col}`").alias("label"))
-    sample = known.orderBy("order", "label").limit(most_windows).collect()
+    # Texts with the lowest hashes, each counted once: copies cannot fill the sample, and every task sends only its share.
+    n_texts = known.agg(F.approx_count_distinct("order")).first()[0]
+    highest = int(min(1.0, 1.2 * most_windows / max(n_texts, 1)) * 2**64) - 2**63 - 1
+    sample = known.where(F.col("order") <= highest).distinct().orderBy("order", "label").limit(most_windows).collect()
     net = train([r["window"].encode() for r in sample], [r["label"] for r in sample])
     # Plain arrays: a broadcast object of this package's class could not be read where it isn't installed.
     shared = docs.sparkSession.sparkContext.broadcast(
