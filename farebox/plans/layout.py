@@ -30,12 +30,16 @@ def with_pickup_date(yellow: DataFrame, column: str = "tpep_pickup_datetime") ->
     return yellow.withColumn("pickup_date", F.to_date(column))
 
 
+def spread_by_range(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Ranges of ``keys``; a hash of the row comes last, so that a very frequent key is split over several tasks."""
+    return df.repartitionByRange(*keys, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+
+
 def write_date_partitioned(df: DataFrame, name: str, date_col: str, cluster_by: list[str] | None = None,
                            location: str | None = None, mode: str = "overwrite") -> DataFrame:
     """One folder per ``date_col`` value; rows inside each date sorted by ``cluster_by`` when given."""
     order = [date_col] + (cluster_by or [])
-    spread = df.repartitionByRange(*order) if cluster_by else df.repartitionByRange(date_col)
-    return write_table(spread.sortWithinPartitions(*order), name, location=location, mode=mode,
+    return write_table(spread_by_range(df, order).sortWithinPartitions(*order), name, location=location, mode=mode,
                        partition_by=[date_col])
 
 
@@ -156,7 +160,7 @@ def partition_value(scheme: str, ts_col: str = "tpep_pickup_datetime", id_col: s
 def write_layout(df: DataFrame, scheme: str, location: str) -> DataFrame:
     """Write ``df`` with one folder per partition value of ``scheme`` and read it back."""
     laid = df.withColumn("partition_value", partition_value(scheme))
-    laid.repartitionByRange("partition_value").write.mode("overwrite").partitionBy("partition_value") \
+    spread_by_range(laid, ["partition_value"]).write.mode("overwrite").partitionBy("partition_value") \
         .parquet(location)
     return read_parquet(df.sparkSession, location).withColumn("partition_value", F.col("partition_value").cast("string"))
 
@@ -208,7 +212,7 @@ def recluster(spark: SparkSession, name: str, partitions: list[str], cluster_by:
     chosen = table.where(F.col("pickup_date").isin(*partitions))
     run = uuid.uuid4().hex[:8]
     target = f"{staging_root}/{run}"
-    chosen.repartitionByRange("pickup_date", *cluster_by).sortWithinPartitions("pickup_date", *cluster_by) \
+    spread_by_range(chosen, ["pickup_date", *cluster_by]).sortWithinPartitions("pickup_date", *cluster_by) \
         .write.mode("errorifexists").partitionBy("pickup_date").parquet(target)
     for value in partitions:
         spark.sql(f"ALTER TABLE {name} PARTITION (pickup_date = '{value}') "

@@ -5,9 +5,12 @@ File names, rows and messages are made up for the tests.
 
 from __future__ import annotations
 
+import datetime as dt
+import gzip
+
 from farebox.operators.quantiles import kth_smallest
 from farebox.plans import ingest, layout
-from farebox.schemas import GREEN
+from farebox.schemas import FHV, GREEN
 from farebox.streaming import topics
 
 
@@ -53,3 +56,43 @@ def test_rank_of_a_column_with_one_dominant_value(spark):
     ordered = sorted(5 if i % 10 < 7 else i for i in range(60_000))
     for k in (1, 30_000, 42_001, 55_555, 60_000):
         assert kth_smallest(values, "v", k) == ordered[k - 1]
+
+
+def test_a_month_rerun_without_valid_lines_leaves_no_old_rows(spark, tmp_path):
+    header, lake = ",".join(f.name for f in FHV.fields), f"file://{tmp_path}/lake"
+    good = "B00001,2021-01-01 00:10:00,2021-01-01 00:20:00,1,2,,B00001"
+
+    def load(**months):
+        rows = [(f"fhv_tripdata_2021-0{m[1:]}.csv", i + 1, text) for m, lines in months.items() for i, text in enumerate([header, *lines])]
+        lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+        ingest.backfill(lines, lake, services=("fhv",), months=[(2021, int(m[1:])) for m in months])
+        rejected = spark.read.parquet(f"{lake}/_quarantine/service=fhv")
+        return [{r["month"]: r["count"] for r in df.groupBy("month").count().collect()}
+                for df in (ingest.read_lake(spark, lake, "fhv"), rejected)]
+
+    assert load(m1=[good, "broken"], m2=[good]) == [{1: 1, 2: 1}, {1: 1}]
+    assert load(m1=["broken", "broken too"]) == [{2: 1}, {1: 2}]
+    assert load(m1=[good]) == [{1: 1, 2: 1}, {}]
+
+
+def test_gzipped_downloads_land_as_typed_rows(spark, tmp_path):
+    header = ",".join(f.name for f in FHV.fields)
+    for name, opener in (("a.csv.gz", gzip.open), ("b.csv", open)):
+        with opener(tmp_path / name, "wt") as f:
+            f.write(f"{header}\nB00001,2021-01-01 00:10:00,2021-01-01 00:20:00,1,2,,{name}\n")
+    paths = [f"file://{tmp_path}/{name}" for name in ("a.csv.gz", "b.csv")]
+    for _ in range(2):
+        landed = ingest.land_csv_files(spark, paths, f"file://{tmp_path}/lake", "fhv", 2021, 1)
+        rows = landed.orderBy(FHV.names[-1]).collect()
+        assert [r[-1] for r in rows] == ["a.csv.gz", "b.csv"]
+        assert {r[1] for r in rows} == {dt.datetime(2021, 1, 1, 0, 10)}
+
+
+def test_one_dominant_day_is_written_by_several_tasks(spark):
+    rows = spark.range(20_000).selectExpr("id", "1 AS vendor", "if(id % 100 = 0, date'2021-01-02', date'2021-01-01') AS day")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        table = layout.write_date_partitioned(rows, "dominant_day", "day", cluster_by=["vendor"])
+        assert len(table.where("day = date'2021-01-01'").inputFiles()) > 3 and table.count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
