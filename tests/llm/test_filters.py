@@ -10,6 +10,7 @@ import random
 from corpus_samples import make_docs  # fixture
 
 from farebox.llm import decontamination, disclosure, jaccard_join, language_id, line_dedup, passage_dedup, quality_rules
+from farebox.llm.shingles import runs_of_words, word_hashes
 
 
 def words(n: int, seed: int, stem: str = "w") -> list[str]:
@@ -90,6 +91,19 @@ def test_shared_passages_are_found_wherever_they_stand(make_docs):
     assert passage_dedup.repeated_passages(make_docs([])).count() == 0
 
 
+def test_anchors_cover_repeated_phrases_and_neighbouring_copies():
+    def covered(texts):
+        hashes, counts, _, _ = word_hashes(texts)
+        at = passage_dedup.anchors(runs_of_words(hashes, passage_dedup.SHINGLE), counts)
+        places = {int(i) + k for i in at for k in range(passage_dedup.PARAGRAPH)}
+        first = [sum(counts[:i]) for i in range(len(texts))]
+        return [len(places & set(range(f, f + n))) for f, n in zip(first, counts, strict=True)]
+
+    assert covered([" ".join(words(7, 1) * 60)])[0] >= 420 - 2 * passage_dedup.WINDOW
+    assert covered(["same " * 400])[0] >= 400 - 2 * passage_dedup.WINDOW
+    assert min(covered([" ".join(words(52, 2))] * 5)) >= passage_dedup.PARAGRAPH
+
+
 def test_benchmark_items_are_found_with_few_edits(spark, make_docs):
     item = "The quick brown fox jumps over the lazy dog while seven wizards mix a boxful of jugs."
     edited = item.replace("seven", "sevn").replace("lazy", "lazzy")
