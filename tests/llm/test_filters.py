@@ -91,6 +91,19 @@ def test_shared_passages_are_found_wherever_they_stand(make_docs):
     assert passage_dedup.repeated_passages(make_docs([])).count() == 0
 
 
+def test_passages_with_one_changed_word_are_found_whole(make_docs):
+    texts, passages = {}, {}
+    for i in range(0, 80, 2):
+        passage = words(55 + i % 6, 500 + i)
+        changed = [*passage[:27], "changed", *passage[28:]]
+        for k, copy in ((i, passage), (i + 1, changed)):
+            passages[k] = " ".join(copy)
+            texts[k] = " ".join([*words(60, 1000 + k), passages[k], *words(60, 2000 + k)])
+    got = passage_dedup.repeated_passages(make_docs(texts.items())).collect()
+    assert sorted((r.key.id, r.removed, r.first_id) for r in got) == [(k, k % 2 == 1, k - k % 2) for k in range(80)]
+    assert all(texts[r.key.id][r.start:r.end] == passages[r.key.id] for r in got)
+
+
 def test_anchors_cover_repeated_phrases_and_neighbouring_copies():
     def covered(texts):
         hashes, counts, _, _ = word_hashes(texts)
