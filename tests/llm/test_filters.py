@@ -104,6 +104,25 @@ def test_passages_with_one_changed_word_are_found_whole(make_docs):
     assert all(texts[r.key.id][r.start:r.end] == passages[r.key.id] for r in got)
 
 
+def test_all_near_copies_of_a_mixed_band_are_paired(spark):
+    def row(node, passage):
+        shingles = runs_of_words(word_hashes([" ".join(passage)])[0], passage_dedup.SHINGLE)
+        return node, [int(x) % 2**31 for x in shingles], list(range(len(passage))), list(range(1, len(passage) + 1)), 20
+
+    # Bands 0 to 9 hold an unlike passage with the smallest node and a pair; band 50 holds 30 pairs.
+    rows, members = [], []
+    for i in range(40):
+        passage = words(80, 700 + i)
+        rows += [row(1000 + 2 * i, passage), row(1001 + 2 * i, [*passage[:-1], "changed"])]
+        members += [(0, min(i, 10) * 5, 1000 + 2 * i), (0, min(i, 10) * 5, 1001 + 2 * i)]
+    for i in range(10):
+        rows.append(row(i, words(80, 800 + i)))
+        members.append((0, i * 5, i))
+    around = spark.createDataFrame(rows, "node long, shingles array<int>, starts array<int>, ends array<int>, mid long")
+    found = passage_dedup.near_copies(spark.createDataFrame(members, "side int, band long, node long"), around, 0.8)
+    assert {(r.a, r.b) for r in found.collect()} == {(1000 + 2 * i, 1001 + 2 * i) for i in range(40)}
+
+
 def test_anchors_cover_repeated_phrases_and_neighbouring_copies():
     def covered(texts):
         hashes, counts, _, _ = word_hashes(texts)
