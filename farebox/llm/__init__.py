@@ -10,6 +10,9 @@
 - ``token_counts``     token counts by broadcast and worker-side tables
 - ``bpe_codec``        byte-level BPE encoding and decoding from rank files
 - ``token_shards``     token ids stored as one wavelet matrix per shard
+- ``hard_negatives``   rows of another label that score just below a true match
+- ``vector_codes``     vectors as short codes over learned codebooks, by metric trees
+- ``toxicity``         a linear classifier over character n-grams
 
 Each module has an operator on DataFrames, and a runner that takes ``(spark, data_dir)`` and reads
 ``<data_dir>/documents.parquet``.  Functions that run in Python workers are shipped by value, so
