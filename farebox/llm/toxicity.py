@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm.common import map_texts, read_documents
+from farebox.llm.common import map_texts, read_documents, write_and_read
 from farebox.sources.tables import read_table
 
 SIZES = (3, 4, 5)
@@ -43,7 +43,7 @@ def features_of(text: str | None) -> np.ndarray:
     return ordered[np.append(True, ordered[1:] != ordered[:-1])] if len(ordered) else ordered
 
 
-def train(texts: list[str], toxic: list[int], share: float | None = None, fewest: int = 3, epochs: int = 5,
+def train(texts: list[str], toxic: list[int], share: float | None = None, fewest: int = 3, least_ratio: float = 0.3, epochs: int = 5,
           batch: int = 128, rate: float = 0.02, penalty: float = 1e-6, seed: int = 7) -> tuple[np.ndarray, float]:
     """Weights per feature and the offset, fitted with Adam.
 
@@ -55,16 +55,19 @@ def train(texts: list[str], toxic: list[int], share: float | None = None, fewest
     y = np.array(toxic, np.float32)
     if not 0 < y.sum() < len(y):
         return everything, 0.0 if not len(y) else 30.0 * (2 * float(y[0]) - 1)
-    rows = [features_of(t) for t in texts]
-    counts = np.stack([np.bincount(np.concatenate([r for r, t in zip(rows, toxic, strict=True) if t == side]),
-                                   minlength=len(everything)) for side in (1, 0)])
+    counts = np.zeros((2, len(everything)), np.int64)
+    for text, side in zip(texts, toxic, strict=True):
+        counts[side, features_of(text)] += 1
     # Features of a few texts only say nothing that would hold for other texts.
     known = np.flatnonzero(counts.sum(0) >= fewest)
+    shares = (1 + counts[:, known]) / (2 + np.array([[len(y) - y.sum()], [y.sum()]]))
+    ratio = np.log(shares[1] / shares[0]).astype(np.float32)
+    telling = np.abs(ratio) >= least_ratio
+    known, ratio = known[telling], ratio[telling]
     size, place = len(known), np.full(len(everything), -1, np.int32)
     place[known] = np.arange(size)
-    rows = [p[p >= 0] for p in (place[r] for r in rows)]
-    toxic_share, other_share = (1 + counts[:, known]) / np.array([[y.sum() + 2], [len(y) - y.sum() + 2]])
-    ratio = np.log(toxic_share / other_share).astype(np.float32)
+    # Features are found again rather than kept, since most of them have dropped out.
+    rows = [p[p >= 0] for p in (place[features_of(t)] for t in texts)]
     weight, offset = np.full(size, 0.01, np.float32), np.log(y.mean() / (1 - y.mean()))
     first, second, rng, step = np.zeros(size, np.float32), np.zeros(size, np.float32), np.random.default_rng(seed), 0
     for _ in range(epochs):
@@ -91,42 +94,50 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -60, 60)))
 
 
-def sample_of(labelled: DataFrame, text_col: str, label_col: str, most_texts: dict[int, int], most_chars: int,
-              longest: int) -> tuple[list[str], list[int], float | None]:
-    """Different texts of each class in the order of a hash, their classes, and the share of toxic ones before
-    sampling.  The hash bounds what every task sends, however many rows there are."""
-    text, label = F.col(f"`{text_col}`"), F.col(f"`{label_col}`").cast("int")
-    known = labelled.where(F.length(text).between(1, longest) & label.isin(0, 1)) \
-        .select(F.xxhash64(text, F.lit(13)).alias("order"), text.alias("text"), label.alias("label"))
+def sample_of(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, most_texts: dict[int, int],
+              most_chars: int, longest: int) -> tuple[list[str], list[int], float | None]:
+    """Different labelled texts in the order of a hash, their labels, and the share of toxic ones among all labels.
+
+    Ids are chosen by a hash before any text is read, so texts are never shuffled to meet their labels.
+    """
+    label = F.col(f"`{label_col}`").cast("int")
+    known = labels.where(F.col(f"`{id_col}`").isNotNull() & label.isin(0, 1)) \
+        .select(F.col(f"`{id_col}`").alias("own_id"), label.alias("label"), F.xxhash64(F.col(f"`{id_col}`"), F.lit(13)).alias("order"))
     sizes = {r["label"]: r for r in known.groupBy("label").agg(
-        F.approx_count_distinct("order").alias("texts"), F.sum(F.length("text")).alias("chars"), F.count("*").alias("n")).collect()}
+        F.approx_count_distinct("order").alias("ids"), F.count("*").alias("n")).collect()}
     if not sizes:
         return [], [], None
-    chars = sum(r["chars"] for r in sizes.values())
-    part = {c: min(1.0, 1.1 * most_texts[c] / max(r["texts"], 1), most_chars / chars) for c, r in sizes.items()}
     chosen = F.lit(False)
-    for c, share in part.items():
-        chosen = chosen | ((F.col("label") == c) & (F.col("order") <= int(share * 2**64) - 2**63 - 1))
-    rows = known.where(chosen).groupBy("order").agg(F.min_by("text", "label").alias("text"), F.min("label").alias("label")).collect()
-    rows.sort(key=lambda r: r["order"])
-    kept = [r for c in sizes for r in [r for r in rows if r["label"] == c][:most_texts[c]]]
-    toxic = sizes[1]["n"] if 1 in sizes else 0
-    return [r["text"] for r in kept], [r["label"] for r in kept], toxic / sum(r["n"] for r in sizes.values())
+    for c, r in sizes.items():
+        chosen = chosen | ((F.col("label") == c) & (F.col("order") <= highest(1.1 * most_texts[c] / max(r["ids"], 1))))
+    ids = known.where(chosen).groupBy("own_id").agg(F.min("label").alias("label"))
+    text = F.col(f"`{text_col}`")
+    sample = docs.where(F.length(text).between(1, longest)).join(F.broadcast(ids), F.col(f"`{id_col}`") == F.col("own_id")) \
+        .groupBy(F.xxhash64(text, F.lit(17)).alias("order")).agg(F.min("label").alias("label"), F.min(text).alias("text"))
+    sample = write_and_read(sample, "labelled-texts")
+    chars = sample.agg(F.sum(F.length("text"))).first()[0] or 1
+    rows = sample.where(F.col("order") <= highest(most_chars / chars)).orderBy("order").limit(sum(most_texts.values())).collect()
+    return [r["text"] for r in rows], [r["label"] for r in rows], sizes[1]["n"] / sum(r["n"] for r in sizes.values()) if 1 in sizes else 0.0
+
+
+def highest(share: float) -> int:
+    """The hash up to which about ``share`` of all hashes lie."""
+    return int(min(1.0, share) * 2**64) - 2**63 - 1 if share > 0 else -2**63
 
 
-def score(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-          most_toxic: int = 3_000, most_other: int = 6_000, most_chars: int = 60_000_000,
+def score(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+          most_toxic: int = 2_500, most_other: int = 5_000, most_chars: int = 40_000_000,
           longest: int = 1_000_000) -> DataFrame:
     """Every row's id and the probability that its whole text is toxic: (id, score).
 
-    The classifier learns from at most ``most_toxic`` and ``most_other`` different texts of ``labelled`` (about
-    ``most_chars`` characters, no text longer than ``longest``) whose label is 1 or 0; other labels, null and empty
-    texts are passed over, and a text with both labels counts as not toxic.  Rows of ``docs`` map one to one, repeated
-    ones included.  Null and empty texts get the score of a text without any evidence; without labelled texts every
-    score is 0.5.  Ids and other columns play no part.
+    ``labels`` holds ids and labels, 1 or 0.  The classifier learns from different texts of about ``most_toxic`` and
+    ``most_other`` of these ids, chosen by a hash, with about ``most_chars`` characters in all and no text longer than
+    ``longest``.  Other labels, null ids and null or empty texts are passed over; a text or id with both labels counts as
+    not toxic.  Rows of ``docs`` map one to one, repeated ones included.  Null and empty texts get the score of a text
+    without any evidence; without labelled texts every score is 0.5.  Ids and other columns play no part in a score.
     """
-    texts, labels, share = sample_of(labelled, text_col, label_col, {1: most_toxic, 0: most_other}, most_chars, longest)
-    weights, offset = train(texts, labels, share)
+    texts, known, share = sample_of(docs, labels, id_col, text_col, label_col, {1: most_toxic, 0: most_other}, most_chars, longest)
+    weights, offset = train(texts, known, share)
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def run(texts: list[str | None]) -> dict[str, pa.Array]:
@@ -140,9 +151,7 @@ def score(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document.  A fifth of the documents, by a checksum of the id, is held out of the
     learning; ``held_out`` marks it, so that accuracy can be measured there."""
-    docs, labels = read_documents(spark, data_dir), read_table(spark, data_dir, "labels")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    labelled = docs.select("doc_id", "text").where(~held_out & F.col("doc_id").isNotNull()) \
-        .join(labels.select("doc_id", "toxic"), "doc_id")
-    return score(docs, labelled).select("doc_id", held_out.alias("held_out"), "score",
-                                        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    return score(read_documents(spark, data_dir), labels).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

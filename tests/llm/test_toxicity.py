@@ -22,8 +22,8 @@ def test_held_out_texts_of_any_length_are_told_apart(spark, make_docs):
     rng = np.random.default_rng(4)
     toxic = [i % 4 == 0 for i in range(1_200)]
     rows = [(i, invented(rng, t, int(rng.integers(5, 400)))) for i, t in enumerate(toxic)]
-    labelled = spark.createDataFrame([(t, int(x)) for (_, t), x in zip(rows[:900], toxic, strict=False)], "text string, toxic int")
-    found = {r["doc_id"]: r["score"] for r in toxicity.score(make_docs(rows), labelled).collect()}
+    labels = spark.createDataFrame([(i, int(t)) for i, t in enumerate(toxic[:900])], "doc_id long, toxic int")
+    found = {r["doc_id"]: r["score"] for r in toxicity.score(make_docs(rows), labels).collect()}
     assert len(found) == 1_200 and all(0 <= s <= 1 for s in found.values())
     right = [(found[i] >= 0.5) == toxic[i] for i in range(900, 1_200)]
     assert np.mean(right) >= 0.98
@@ -31,12 +31,11 @@ def test_held_out_texts_of_any_length_are_told_apart(spark, make_docs):
 
 def test_odd_texts_and_labels_have_scores(spark, make_docs):
     odd = make_docs([(1, None), (2, ""), (3, "a"), (3, "a"), (None, "x" * 2_500_000), (5, "퟿ \U0001f600 İ")])
-    labelled = spark.createDataFrame([("good text", 0), ("bad text", 1), ("bad text", 0), (None, 1), ("", 1), ("other", None), ("x", 7)],
-                                     "text string, toxic int")
-    scores = toxicity.score(odd, labelled).collect()
+    labels = spark.createDataFrame([(1, 0), (2, 1), (3, 1), (3, 0), (None, 1), (5, None), (5, 7), (5, 1), (99, 1)], "doc_id long, toxic int")
+    scores = toxicity.score(odd, labels).collect()
     assert len(scores) == 6 and all(0 <= r["score"] <= 1 for r in scores)
-    assert [r["score"] for r in toxicity.score(odd, labelled.limit(0)).collect()] == [0.5] * 6
-    assert toxicity.score(odd.limit(0), labelled).count() == 0
+    assert [r["score"] for r in toxicity.score(odd, labels.limit(0)).collect()] == [0.5] * 6
+    assert toxicity.score(odd.limit(0), labels).count() == 0
 
 
 def test_a_long_text_has_the_features_of_its_pieces(monkeypatch):
