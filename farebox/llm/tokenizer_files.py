@@ -54,7 +54,7 @@ class LibraryTokenizer:
         if self.fence is None:
             return [np.array(e.ids, "<u4") for e in self.library.encode_batch_fast(pieces, add_special_tokens=False)]
         text, mark = self.fence
-        ids = np.array(self.library.encode(text.join(pieces) + text, add_special_tokens=False).ids, "<u4")
+        ids = np.array(self.library.encode_batch_fast([text.join(pieces) + text], add_special_tokens=False)[0].ids, "<u4")
         ends = np.flatnonzero(ids == mark)
         return [ids[a:b] for a, b in zip(np.r_[0, ends[:-1] + 1], ends, strict=True)]
 
