@@ -119,6 +119,8 @@ def find_disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     texts = docs.select(row_key(id_col, text_col).alias("key"), F.col(f"`{text_col}`").alias("text"))
     holding = texts.select("key", "text", F.explode(words_of(F.col("text"))).alias("word")) \
         .join(sized_broadcast(words.select("word"), 500_000), "word")
+    # Written first, so that the search below runs for the revealing words only, not for every word of every text.
+    holding = write_and_read(holding, "texts-with-revealing-words")
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])\Q"), F.col("word"), F.lit(r"\E(?![\p{L}\p{N}])"))
     terms = places(holding.select("key", "text", F.lit("term").alias("kind"), pattern.alias("pattern")))
     return found.union(terms.select("key", "kind", "start", "end", "value"))
