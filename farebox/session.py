@@ -55,6 +55,12 @@ def ship_by_value(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as that system's object."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and materialised tables.
 

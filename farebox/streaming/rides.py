@@ -26,6 +26,7 @@ from farebox.operators.relational import sized_broadcast
 from farebox.session import ship_by_value, work_dir
 from farebox.sources.tables import read_parquet, read_table, table_path
 from farebox.streaming import topics
+from farebox.streaming.results import ResultTable
 
 ship_by_value(__name__)
 
@@ -49,7 +50,10 @@ def keyed_rides(messages: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 
 def ride_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topics.decode_rides(_messages(spark, data_dir))
+    """Typed rows of the ride topic; records that can't be decoded are kept apart with their place and the reason."""
+    messages = _messages(spark, data_dir)
+    topics.ride_quarantine(messages).write.parquet(f"{work_dir(spark, 'topics', 'ride_decode')}/quarantine")
+    return topics.decode_rides(messages)
 
 
 def stream_to_files(frame: DataFrame, path: str, checkpoint: str, name: str, partition_by: list[str] | None = None) -> None:
@@ -76,9 +80,7 @@ def stream_to_database(frame: DataFrame, url: str, table: str, checkpoint: str,
 def stream_file_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy decoded rides to Parquet as a checkpointed stream; rerunning adds nothing."""
     root = work_dir(spark, "streams", "ride_sink")
-    for _ in range(2):
-        stream_to_files(topics.decode_rides(_stream(spark, data_dir)), f"{root}/data", f"{root}/_checkpoint",
-                        "ride_file_sink")
+    stream_to_files(topics.decode_rides(_stream(spark, data_dir)), f"{root}/data", f"{root}/_checkpoint", "ride_file_sink")
     return read_parquet(spark, f"{root}/data")
 
 
@@ -201,29 +203,31 @@ def payment_type_ride_count(spark: SparkSession, data_dir: str) -> DataFrame:
 # Windows
 # ---------------------------------------------------------------------------------------------
 
-def tumbling_counts_with_grace(rides: DataFrame, size_seconds: int = 10, grace_seconds: int = 5) -> tuple[DataFrame, DataFrame]:
-    """Counts per (key, tumbling window) with per-partition stream time and a grace period.
+def judged_windows(rides: DataFrame, size_seconds: int = 10, grace_seconds: int = 5, earlier: DataFrame | None = None) -> DataFrame:
+    """Keyed rides with their tumbling window and whether they are ``late``.
 
     A record's stream time is the largest timestamp of the earlier keyed records of its partition (by
-    offset); it is late when its window end plus the grace is at or before that time.  Returns
-    (counts, late records).
+    offset); it is late when its window end plus the grace is at or before that time.  ``earlier`` holds the
+    stream time (partition, stream_time) that partitions had reached before these records.
     """
     keyed = rides.where(F.col("key").isNotNull()).select("partition", "offset", "key", "timestamp")
-    with_time = prior_max(keyed, ["partition"], "offset", "timestamp", "_stream_time")
+    timed = prior_max(keyed, ["partition"], "offset", "timestamp", "_stream_time")
+    if earlier is not None:
+        timed = timed.join(sized_broadcast(earlier), "partition", "left") \
+            .withColumn("_stream_time", F.greatest("_stream_time", "stream_time")).drop("stream_time")
     size_us = size_seconds * 1_000_000
     start_us = F.floor(F.unix_micros("timestamp") / size_us) * size_us
-    framed = with_time.withColumn("window_start", F.timestamp_micros(start_us)) \
-        .withColumn("window_end", F.timestamp_micros(start_us + size_us))
-    late = F.col("_stream_time").isNotNull() & (
-        F.unix_micros("window_end") + grace_seconds * 1_000_000 <= F.unix_micros("_stream_time"))
-    kept = framed.where(~late)
-    counts = kept.groupBy("key", "window_start", "window_end").agg(F.count(F.lit(1)).alias("count"))
-    return counts, framed.where(late).drop("_stream_time")
+    late = F.unix_micros("window_end") + grace_seconds * 1_000_000 <= F.unix_micros("_stream_time")
+    return timed.withColumn("window_start", F.timestamp_micros(start_us)) \
+        .withColumn("window_end", F.timestamp_micros(start_us + size_us)) \
+        .withColumn("late", F.coalesce(late, F.lit(False))).drop("_stream_time")
 
 
-def ride_window_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts, _ = tumbling_counts_with_grace(topics.decode_rides(_messages(spark, data_dir)))
-    return counts
+def tumbling_counts_with_grace(rides: DataFrame, size_seconds: int = 10, grace_seconds: int = 5) -> tuple[DataFrame, DataFrame]:
+    """Counts per (key, tumbling window) over a whole topic, and the records that came too late for them."""
+    judged = judged_windows(rides, size_seconds, grace_seconds)
+    counts = judged.where(~F.col("late")).groupBy("key", "window_start", "window_end").agg(F.count(F.lit(1)).alias("count"))
+    return counts, judged.where("late").drop("late")
 
 
 def window_counts_stream(rides: DataFrame, size: str = "10 seconds", grace: str = "5 seconds") -> DataFrame:
@@ -287,49 +291,44 @@ SUMMARY_SCHEMA = T.StructType([T.StructField("payment_type", T.StringType()), T.
                                T.StructField("_n", T.LongType())])
 
 
+def session_table(spark: SparkSession, root: str) -> ResultTable:
+    """First and last record and their number, per payment type and gap-wide bucket of time."""
+    return ResultTable(spark, f"{root}/summary", SUMMARY_SCHEMA, lambda rows: rows.groupBy("payment_type", "_bucket").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("_n").cast("long").alias("_n")))
+
+
 def persistent_sessions(spark: SparkSession, stream: DataFrame, root: str, gap_seconds: int = SESSION_GAP,
                         name: str = "payment_type_sessions") -> DataFrame:
     """Keep the session table current as a restartable query and return the current sessions.
 
-    Each micro-batch folds its own records into per-(payment type, gap-wide bucket) summaries and
-    writes only that delta, to ``batch=<id>`` (a retried batch overwrites its own folder, so output is
-    exactly once).  Sessions are merged from all deltas on read: a partial aggregate per bucket, then
-    the ordered merge over one small row per active bucket.  Progress lives in the checkpoint, so a
-    restart resumes from the stored offsets and neither recounts nor misses records.
+    Each micro-batch adds a summary of its own records; sessions are merged on read, an ordered merge over one
+    small row per active bucket.  Progress lives in the checkpoint, so a restart resumes from the stored offsets
+    and neither recounts nor misses records.
     """
     g = gap_seconds * 1_000_000
-    table = f"{root}/summary"
+    table = session_table(spark, root)
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.where(F.col("payment_type").isNotNull()).groupBy(
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table.add(batch.where(F.col("payment_type").isNotNull()).groupBy(
             "payment_type", F.floor(F.unix_micros("timestamp") / g).cast("long").alias("_bucket")).agg(
             F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"),
-            F.count(F.lit(1)).alias("_n"))
-        fresh.write.mode("overwrite").parquet(f"{table}/batch={batch_id:012d}")
+            F.count(F.lit(1)).alias("_n")), batch_id)
 
     rides_ = topics.decode_rides(stream).select("payment_type", "timestamp")
-    w = rides_.writeStream.foreachBatch(fold).option("checkpointLocation", f"{root}/_checkpoint")
+    w = rides_.writeStream.foreachBatch(apply).option("checkpointLocation", f"{root}/_checkpoint")
     topics.run_available(w, name)
-    return current_sessions(spark, table, gap_seconds)
-
-
-def current_sessions(spark: SparkSession, table: str, gap_seconds: int = SESSION_GAP) -> DataFrame:
-    """The session table merged from the per-batch bucket summaries stored at ``table``."""
-    fs, p = topics._fs(spark, table)
-    if not fs.exists(p):
-        return spark.createDataFrame([], "payment_type string, session_start timestamp, session_end timestamp, "
-                                         "count bigint")
-    deltas = spark.read.schema(SUMMARY_SCHEMA).parquet(table)
-    summary = deltas.groupBy("payment_type", "_bucket").agg(
-        F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("_n").cast("long").alias("_n"))
-    return sessions_from_summary(summary, "payment_type", gap_seconds).select(
+    return current_sessions(table, gap_seconds)
+
+
+def current_sessions(table: ResultTable, gap_seconds: int = SESSION_GAP) -> DataFrame:
+    """The sessions that the stored bucket summaries add up to."""
+    return sessions_from_summary(table.read(), "payment_type", gap_seconds).select(
         "payment_type", "session_start", "session_end", "count")
 
 
 def payment_type_sessions_persistent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the persistent session query, then restart it: the second run finds no new input."""
+    """The sessions as the persistent query keeps them."""
     root = work_dir(spark, "streams", "payment_type_sessions")
-    persistent_sessions(spark, _stream(spark, data_dir), root)
     return persistent_sessions(spark, _stream(spark, data_dir), root)
 
 
@@ -402,24 +401,31 @@ def ride_pickup_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return ride_pickup_pairs(_messages(spark, data_dir), outer=True)
 
 
-def ride_pickup_join_stream(stream: DataFrame, grace: str = "5 minutes", outer: bool = False) -> DataFrame:
-    """Stream-stream form: both sides watermarked by ``grace``, equality on key plus the time band and
-    the payload-time condition, so Spark can drop join state once the watermark passes the band.
+def ride_pickup_join_stream(stream: DataFrame, how: str = "inner", latest: str = "25 minutes") -> DataFrame:
+    """The interval join of two streams: 'inner', 'left' (all rides) or 'full'.
 
-    With ``outer`` a ride without a partner is emitted with null pickup columns once the watermark
-    has passed its band.
+    Equality on the key and a band on the record times let Spark drop what can't match any more.  The watermark is
+    ``latest`` behind the smaller of both topics' newest times; when it has passed a record's band, a record without a partner
+    is emitted, padded with nulls.  Rows: key, VendorID, PULocationID, pickupTime and lastDropoffTime; those of the outer joins
+    start with the partitions and offsets of both records.
     """
-    rides_ = keyed_rides(stream) if not outer else topics.decode_rides(stream)
-    rides_ = rides_.select("key", F.col("timestamp").alias("r_timestamp"), "VendorID",
-                           "tpep_dropoff_datetime").withWatermark("r_timestamp", grace)
-    picks = _pickups(stream).withWatermark("p_timestamp", grace)
-    cond = (F.col("key") == F.col("p_key")) & \
-        (F.col("p_timestamp") >= F.col("r_timestamp") - F.expr(f"INTERVAL {JOIN_WITHIN} SECONDS")) & \
-        (F.col("p_timestamp") <= F.col("r_timestamp") + F.expr(f"INTERVAL {JOIN_WITHIN} SECONDS")) & \
-        _payload_close()
-    joined = rides_.join(picks, cond, "left" if outer else "inner")
-    return joined.select("key", "VendorID", "PULocationID", "pickupTime",
-                         F.col("tpep_dropoff_datetime").alias("lastDropoffTime"))
+    # A null key matches nothing; a key of its own keeps such records apart, and off a single task.
+    own = lambda name, key: F.coalesce(key, F.concat_ws(":", F.lit(name), "partition", "offset"))
+    rides_ = topics.decode_rides(stream).select(
+        F.col("partition").alias("ride_partition"), F.col("offset").alias("ride_offset"), own("ride", F.col("key")).alias("r_match"), "key",
+        F.col("timestamp").alias("r_timestamp"), "VendorID", "tpep_dropoff_datetime").withWatermark("r_timestamp", latest)
+    zone = F.col("PULocationID").cast("string")
+    picks = topics.decode_pickups(stream).select(
+        F.col("partition").alias("pickup_partition"), F.col("offset").alias("pickup_offset"), own("pickup", zone).alias("p_match"),
+        zone.alias("p_key"), F.col("timestamp").alias("p_timestamp"), "PULocationID",
+        F.col("tpep_pickup_datetime").alias("pickupTime")).withWatermark("p_timestamp", latest)
+    band = F.expr(f"INTERVAL {JOIN_WITHIN} SECONDS")
+    cond = (F.col("r_match") == F.col("p_match")) & (F.col("p_timestamp") >= F.col("r_timestamp") - band) & \
+        (F.col("p_timestamp") <= F.col("r_timestamp") + band) & _payload_close()
+    places = [] if how == "inner" else ["ride_partition", "ride_offset", "pickup_partition", "pickup_offset"]
+    return rides_.join(picks, cond, how).select(
+        *places, F.coalesce("key", "p_key").alias("key"), "VendorID",
+        "PULocationID", "pickupTime", F.col("tpep_dropoff_datetime").alias("lastDropoffTime"))
 
 
 # ---------------------------------------------------------------------------------------------

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import logging
 import os
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.schemas import PICKUP_LOCATION, RIDE
-from farebox.session import configure
+from farebox.session import configure, file_system
 from farebox.sources.tables import with_session_timestamps
 
 log = logging.getLogger(__name__)
@@ -43,7 +44,7 @@ def topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    fs, target = _fs(spark, path)
+    fs, target = file_system(spark, path)
     if path.endswith(".parquet") and not fs.getFileStatus(target).isDirectory():
         folder, name = os.path.split(path)
         reader = reader.option("pathGlobFilter", name)
@@ -151,16 +152,10 @@ def publish(messages: DataFrame, path: str | None = None, topic: str | None = No
 # Snapshot result tables, kept current by foreachBatch
 # ---------------------------------------------------------------------------------------------
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def latest_version(spark: SparkSession, root: str, before: int | None = None) -> str | None:
     """The newest complete snapshot folder below ``root`` (``v=<batch>`` with a success marker), of a batch
     earlier than ``before`` if that is given."""
-    fs, p = _fs(spark, root)
+    fs, p = file_system(spark, root)
     if not fs.exists(p):
         return None
     best = None
@@ -196,6 +191,18 @@ def upsert_snapshot(root: str, keys: list[str]):
     return apply
 
 
+@contextmanager
+def state_in_files(spark: SparkSession):
+    """Queries started within keep their state in RocksDB files, so it may outgrow the executors' memory."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before) if before else spark.conf.unset(name)
+
+
 def run_available(query_builder, name: str) -> None:
     """Start a streaming write, process everything available, and wait for it to end."""
     q = query_builder.queryName(name).trigger(availableNow=True).start()

@@ -209,7 +209,7 @@ def test_stream_left_outer_join_emits_unmatched_rides(spark):
     _batch_file(spark, src, 2, [_message(3, "98", 7300), pick(3, "98", 7300, "2021-01-15T20:01:00")])
     root = tempfile.mkdtemp(prefix="run-")
     stream = topics.topic_stream(spark, src, max_files_per_trigger=1)
-    rides.stream_to_files(rides.ride_pickup_join_stream(stream, outer=True), f"{root}/d", f"{root}/cp", "outer_stream_test")
+    rides.stream_to_files(rides.ride_pickup_join_stream(stream, how="left"), f"{root}/d", f"{root}/cp", "outer_stream_test")
     got = {r["key"]: r for r in spark.read.parquet(f"{root}/d").collect()}
     assert got["75"]["PULocationID"] == 75
     assert got["80"]["PULocationID"] is None and got["80"]["pickupTime"] is None
