@@ -369,14 +369,16 @@ REQUEST_SCHEMA = T.StructType([T.StructField("instances", T.ArrayType(T.StructTy
     [T.StructField(f, T.StringType()) for f in INSTANCE_FIELDS])))])
 
 
-def request_instances(requests: DataFrame, retry_window: str = "1 hour") -> tuple[DataFrame, DataFrame]:
-    """Instances of well-formed scoring requests (one per request id), and the quarantined bodies.
+def request_instances(requests: DataFrame, retry_window: str = "1 hour", one_per_id: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Instances of well-formed scoring requests (one per request id, unless ``one_per_id`` is off), and the quarantined bodies.
 
     Every field is read as text first, so 1 and '1' are the same category; numbers are then cast.
     On a stream, retried requests are dropped within ``retry_window`` of event time (the state for
     a request id is kept only that long).
     """
-    if requests.isStreaming:
+    if not one_per_id:
+        unique = requests
+    elif requests.isStreaming:
         unique = requests.withWatermark("received_at", retry_window).dropDuplicatesWithinWatermark(["request_id"])
     else:
         unique = requests.dropDuplicates(["request_id"])
