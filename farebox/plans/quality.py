@@ -1,22 +1,27 @@
 """Data checks: a check is a query that yields the failing records.
 
 Declared checks (``unique``, ``not_null``, ``accepted_values``, ``relationships``) and user-written
-checks share one result shape: failure count, severity and status.  A suite is one union of small
-aggregates; the staging plans they read are identical sub-plans, so Spark reuses their shuffles
-instead of recomputing deduplication per check.
+checks share one result shape: failure count, severity and status.  All row checks of a model are
+counted in one pass over it; uniqueness needs a grouping of its own.
+
+A submitted run saves its results and then fails if an error-severity check failed:
+
+    python -m farebox.plans.quality --data DIR --output DIR
 """
 
 from __future__ import annotations
 
+import argparse
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators.relational import sized_broadcast
 from farebox.plans.staging import stage_trips
 from farebox.plans.warehouse import (DataCheckError, dim_zones, fact_trips, monthly_zone_revenue, zone_seed)
+from farebox.session import builder, work_dir
 from farebox.sinks.tables import materialize
 from farebox.sources.tables import read_table
 
@@ -62,7 +67,11 @@ def relationship_failures(df: DataFrame, model: str, column: str, parent: DataFr
 
 @dataclass
 class Check:
-    """A declared or custom check over a model; ``failing`` yields the failing records."""
+    """A declared or user-written check over a model.
+
+    A user-written check is a ``condition`` that holds for failing rows of the model, or a query ``failing`` that yields
+    the failing records.
+    """
     test: str
     model: str
     column: str | None
@@ -70,47 +79,65 @@ class Check:
     params: dict = field(default_factory=dict)
     failing: DataFrame | None = None
     name: str | None = None
+    condition: Column | None = None
 
     @property
     def check_name(self) -> str:
         return self.name or "_".join(p for p in (self.test, self.model, self.column) if p)
 
 
-def _failure_count(check: Check, models: dict[str, DataFrame]) -> DataFrame:
-    """One-row frame with the failure count of a check."""
-    if check.test == "custom":
-        return check.failing.agg(F.count(F.lit(1)).alias("failures"))
-    df = models[check.model]
-    if check.test == "unique":
-        return unique_failures(df, check.model, check.column).agg(F.count(F.lit(1)).alias("failures"))
-    if check.test == "not_null":
-        return not_null_failures(df, check.model, check.column).select("failures")
-    if check.test == "accepted_values":
-        return accepted_values_failures(df, check.model, check.column, check.params.get("values", ACCEPTED_PAYMENT_TYPES)) \
-            .agg(F.coalesce(F.sum("failures"), F.lit(0)).cast("long").alias("failures"))
-    if check.test == "relationships":
-        return relationship_failures(df, check.model, check.column, models[check.params["to"]], check.params["field"]) \
-            .agg(F.coalesce(F.sum("failures"), F.lit(0)).cast("long").alias("failures"))
-    raise ValueError(f"unknown check type {check.test!r}")
+def _with_row_failures(df: DataFrame, checks: list[Check], models: dict[str, DataFrame]) -> tuple[DataFrame, list[Column]]:
+    """The model with what its row checks need, and per check the condition that a failing row meets."""
+    failed = []
+    for i, c in enumerate(checks):
+        value = F.col(c.column) if c.column else None
+        if c.test == "not_null":
+            failed.append(value.isNull())
+        elif c.test == "accepted_values":
+            failed.append(~value.isin(*c.params.get("values", ACCEPTED_PAYMENT_TYPES)))
+        elif c.test == "relationships":
+            parent = models[c.params["to"]].select(F.col(c.params["field"]).alias(f"_parent_{i}")).distinct()
+            df = df.join(sized_broadcast(parent), value == F.col(f"_parent_{i}"), "left")
+            failed.append(value.isNotNull() & F.col(f"_parent_{i}").isNull())
+        elif c.condition is not None:
+            failed.append(c.condition)
+        else:
+            raise ValueError(f"unknown check type {c.test!r}")
+    return df, failed
+
+
+def failure_counts(checks: list[Check], models: dict[str, DataFrame]) -> DataFrame:
+    """(position, failures) of every check, by its place in ``checks``."""
+    parts, by_model = [], {}
+    for i, c in enumerate(checks):
+        if c.failing is not None:
+            parts.append(c.failing.agg(F.count("*").alias("failures")).select(F.lit(i).alias("position"), "failures"))
+        elif c.test == "unique":
+            parts.append(unique_failures(models[c.model], c.model, c.column).agg(F.count("*").alias("failures"))
+                         .select(F.lit(i).alias("position"), "failures"))
+        else:
+            by_model.setdefault(c.model, []).append(i)
+    for model, places in by_model.items():
+        rows, failed = _with_row_failures(models[model], [checks[i] for i in places], models)
+        counts = rows.agg(*[F.count_if(f).alias(f"_{i}") for i, f in zip(places, failed, strict=True)])
+        listed = F.array(*[F.struct(F.lit(i).alias("position"), F.col(f"_{i}").alias("failures")) for i in places])
+        parts.append(counts.select(F.inline(listed)))
+    return _union(parts)
 
 
 def run_checks(checks: list[Check], models: dict[str, DataFrame]) -> DataFrame:
     """Failure count, severity and status ('pass' or the severity) per check, as one DataFrame."""
-    parts = []
-    for c in checks:
-        parts.append(_failure_count(c, models).select(
-            F.lit(c.check_name).alias("check_name"), F.lit(c.model).alias("model"),
-            F.lit(c.column).cast("string").alias("column_name"), F.lit(c.severity).alias("severity"),
-            F.col("failures").cast("long").alias("failures")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity")))
+    about = [F.struct(F.lit(c.check_name).alias("check_name"), F.lit(c.model).alias("model"), F.lit(c.column).cast("string").alias("column_name"),
+                      F.lit(c.severity).alias("severity")) for c in checks]
+    return failure_counts(checks, models).select(F.get(F.array(*about), "position").alias("c"), "failures") \
+        .select("c.*", F.col("failures").cast("long").alias("failures")) \
+        .withColumn("status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity")))
 
 
 def enforce(results: DataFrame) -> DataFrame:
-    """Raise ``DataCheckError`` when an error-severity check failed; otherwise return the results."""
-    bad = [r["check_name"] for r in results.where(F.col("status") == "error").select("check_name").collect()]
+    """Raise ``DataCheckError`` when an error-severity check failed or a source is stale; otherwise return the results."""
+    name = "check_name" if "check_name" in results.columns else "source"
+    bad = [r[name] for r in results.where(F.col("status") == "error").select(name).collect()]
     if bad:
         raise DataCheckError(f"error-severity checks failed: {', '.join(bad)}")
     return results
@@ -190,9 +217,32 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
                    for c in ("pickup_locationid", "dropoff_locationid")])
 
 
-def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All eleven declared checks with failure counts and statuses (see ``enforce`` to fail a run)."""
-    return run_checks(declared_checks(), warehouse_models(spark, data_dir))
+def save_results(results: DataFrame, output: str) -> DataFrame:
+    """Write the results to ``output`` and return them as written, so the checks run once."""
+    results.coalesce(1).write.mode("overwrite").parquet(output)
+    return results.sparkSession.read.schema(results.schema).parquet(output)
+
+
+def check_suite(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """All eleven declared checks with failure counts and statuses, saved before they are returned (see ``enforce`` to
+    fail a run)."""
+    return save_results(run_checks(declared_checks(), warehouse_models(spark, data_dir)),
+                        output or f"{work_dir(spark, 'checks')}/results")
+
+
+def trip_checks(model: str, pickup: str, dropoff: str) -> list[Check]:
+    """User-written checks of a raw feed: trips that end before they start, and negative totals that are no refund."""
+    refund = F.coalesce(F.col("payment_type").isin(3, 4), F.lit(False))
+    rules = {"dropoff_before_pickup": F.col(dropoff) < F.col(pickup), "negative_total_outside_refunds": (F.col("total_amount") < 0) & ~refund}
+    return [Check("custom", model, None, "error", name=f"{rule}_{model}", condition=failing) for rule, failing in rules.items()]
+
+
+def check_suite_with_custom_checks(spark: SparkSession, data_dir: str, output: str | None = None, further: tuple[Check, ...] = ()) -> DataFrame:
+    """The declared checks, the user-written ones on both raw feeds, and ``further`` ones, in one table that is saved first."""
+    models = warehouse_models(spark, data_dir) | {m: read_table(spark, data_dir, m) for m in ("green_trips", "yellow_trips")}
+    checks = [*declared_checks(), *trip_checks("green_trips", "lpep_pickup_datetime", "lpep_dropoff_datetime"),
+              *trip_checks("yellow_trips", "tpep_pickup_datetime", "tpep_dropoff_datetime"), *further]
+    return save_results(run_checks(checks, models), output or f"{work_dir(spark, 'checks')}/results")
 
 
 def dropoff_before_pickup(stg: DataFrame) -> DataFrame:
@@ -270,6 +320,15 @@ def freshness(sources: dict[str, tuple[DataFrame, str]], as_of: dt.datetime | No
                                            F.lit("error")).otherwise(F.lit("pass")))
 
 
+def freshness_of_loads(loads: DataFrame, as_of: dt.datetime | None = None, error_after_hours: float = 6.0) -> DataFrame:
+    """Freshness of every source in a load log (source, loaded_at, ...), as ``plans.downloads`` keeps one."""
+    checked = F.lit(as_of) if as_of else F.current_timestamp()
+    age = (F.unix_timestamp("checked_at") - F.unix_timestamp("max_loaded_at")) / 3600.0
+    return loads.groupBy("source").agg(F.max("loaded_at").alias("max_loaded_at")) \
+        .select("source", F.lit("loaded_at").alias("loaded_at_field"), "max_loaded_at", checked.cast("timestamp").alias("checked_at")) \
+        .withColumn("age_hours", age).withColumn("status", F.when(F.col("age_hours") > error_after_hours, "error").otherwise("pass"))
+
+
 def source_freshness(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Freshness of the green and yellow sources by the newest pickup time they hold."""
     return freshness({
@@ -330,3 +389,43 @@ UNION ALL SELECT 'drop_empty', 'after', r - z, 0, n FROM b
 UNION ALL SELECT 'fill_null', 'before', r, z, n FROM b
 UNION ALL SELECT 'fill_null', 'after', r, z + n, 0 FROM b
 """
+
+
+_DECLARED_SQL = " UNION ALL ".join(f"""
+SELECT 'unique_{m}_tripid' AS check_name, '{m}' AS model, 'tripid' AS column_name, 'warn' AS severity,
+       (SELECT count(*) FROM (SELECT tripid FROM ({sql}) WHERE tripid IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS failures
+UNION ALL SELECT 'not_null_{m}_tripid', '{m}', 'tripid', 'warn', (SELECT count(*) FROM ({sql}) WHERE tripid IS NULL)
+UNION ALL SELECT 'relationships_{m}_pickup_locationid', '{m}', 'pickup_locationid', 'warn',
+       (SELECT count(*) FROM ({sql}) WHERE pickup_locationid NOT IN (SELECT LocationID FROM taxi_zones))
+UNION ALL SELECT 'relationships_{m}_dropoff_locationid', '{m}', 'dropoff_locationid', '{severity}',
+       (SELECT count(*) FROM ({sql}) WHERE dropoff_locationid NOT IN (SELECT LocationID FROM taxi_zones))
+UNION ALL SELECT 'accepted_values_{m}_payment_type', '{m}', 'payment_type', 'warn',
+       (SELECT count(*) FROM ({sql}) WHERE payment_type NOT IN (1, 2, 3, 4, 5, 6))
+""" for m, sql, severity in (("stg_green_tripdata", _G, "error"), ("stg_yellow_tripdata", _Y, "warn"))) + f"""
+UNION ALL SELECT 'not_null_dm_monthly_zone_revenue_revenue_monthly_total_amount', 'dm_monthly_zone_revenue',
+       'revenue_monthly_total_amount', 'error', (SELECT count(*) FROM ({_MART}) WHERE revenue_monthly_total_amount IS NULL)
+"""
+
+_CUSTOM_SQL = " UNION ALL ".join(f"""
+SELECT 'dropoff_before_pickup_{t}', '{t}', NULL, 'error', (SELECT count(*) FROM {t} WHERE {p}_dropoff_datetime < {p}_pickup_datetime)
+UNION ALL SELECT 'negative_total_outside_refunds_{t}', '{t}', NULL, 'error',
+       (SELECT count(*) FROM {t} WHERE total_amount < 0 AND (payment_type IS NULL OR payment_type NOT IN (3, 4)))
+""" for t, p in (("green_trips", "lpep"), ("yellow_trips", "tpep")))
+
+CHECK_SUITE_SQL = f"SELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE severity END AS status FROM ({_DECLARED_SQL})"
+CHECK_SUITE_WITH_CUSTOM_CHECKS_SQL = f"""
+SELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE severity END AS status FROM ({_DECLARED_SQL} UNION ALL {_CUSTOM_SQL})
+"""
+
+
+def main(args: list[str] | None = None) -> None:
+    """Run the checks as a submitted job: save the results, then fail if an error-severity check failed."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder with the raw tables")
+    parser.add_argument("--output", required=True, help="folder for the table of results")
+    chosen = parser.parse_args(args)
+    enforce(check_suite_with_custom_checks(builder("data checks").getOrCreate(), chosen.data, chosen.output))
+
+
+if __name__ == "__main__":
+    main()
