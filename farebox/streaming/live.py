@@ -189,6 +189,51 @@ def ride_stream_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("hour", "zone", "borough", "zone_name", "amount", "number_records")
 
 
+# ---------------------------------------------------------------------------------------------
+# Board of zones
+# ---------------------------------------------------------------------------------------------
+
+def _latest(**fields: str) -> T.StructType:
+    place = T.StructType().add("timestamp", "timestamp").add("partition", "integer").add("offset", "long")
+    for name, kind in fields.items():
+        place = place.add(name, kind)
+    return place
+
+
+ZONE_BOARD = T.StructType().add("zone", "long").add("ride", _latest(VendorID="string", time="timestamp")) \
+    .add("pickup", _latest(time="timestamp"))
+
+
+def keep_zone_board(stream: DataFrame, root: str) -> ResultTable:
+    """Keep each zone's latest drop-off and latest pickup, by record time, then partition and offset.
+
+    A record that comes late replaces nothing newer, and a zone has one row however long the stream runs.
+    """
+    latest = lambda rows: rows.groupBy("zone").agg(F.max("ride").alias("ride"), F.max("pickup").alias("pickup"))
+    table = ResultTable(stream.sparkSession, f"{root}/board", ZONE_BOARD, latest)
+    none = lambda side: F.lit(None).cast(ZONE_BOARD[side].dataType).alias(side)
+    place = ["timestamp", "partition", "offset"]
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        dropped = topics.decode_rides(batch).select(F.col("DOLocationID").alias("zone"), F.struct(
+            *place, "VendorID", F.col("tpep_dropoff_datetime").alias("time")).alias("ride"), none("pickup"))
+        picked = topics.decode_pickups(batch).select(F.col("PULocationID").cast("long").alias("zone"), none("ride"), F.struct(
+            *place, F.col("tpep_pickup_datetime").alias("time")).alias("pickup"))
+        table.add(latest(dropped.unionByName(picked).where(F.col("zone").isNotNull())), batch_id)
+
+    topics.run_available(stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{root}/_checkpoint"), "zone_board")
+    return table
+
+
+def zone_board_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every zone with its latest drop-off and its latest pickup."""
+    root, stream = work_dir(spark, "streams", "zone_board"), _ride_stream(spark, data_dir)
+    quarantine_rides(stream, root)
+    return keep_zone_board(stream, root).read().select(
+        "zone", F.col("ride.timestamp").alias("ride_timestamp"), "ride.VendorID", F.col("ride.time").alias("last_dropoff_time"),
+        F.col("pickup.timestamp").alias("pickup_timestamp"), F.col("pickup.time").alias("last_pickup_time"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Outer joins of rides and pickups
 # ---------------------------------------------------------------------------------------------
@@ -228,6 +273,19 @@ SELECT hour, r.zone, any_value(z.Borough) AS borough, any_value(z.Zone) AS zone_
 FROM r LEFT JOIN taxi_zones z ON r.zone = LocationID GROUP BY hour, r.zone
 """
 
+ZONE_BOARD_SQL = f"""
+WITH r AS (
+  SELECT DOLocationID AS zone, "timestamp" AS ride_timestamp, VendorID, tpep_dropoff_datetime AS last_dropoff_time
+  FROM ({rides.VALID_RIDES_SQL}) WHERE DOLocationID IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY DOLocationID ORDER BY "timestamp" DESC, partition DESC, "offset" DESC) = 1
+), p AS (
+  SELECT PULocationID AS zone, p_timestamp AS pickup_timestamp, pickupTime AS last_pickup_time
+  FROM ({rides._PICKUPS_SQL.replace('SELECT CAST(', 'SELECT partition, "offset", CAST(', 1)}) WHERE PULocationID IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY PULocationID ORDER BY p_timestamp DESC, partition DESC, "offset" DESC) = 1
+)
+SELECT zone, ride_timestamp, VendorID, last_dropoff_time, pickup_timestamp, last_pickup_time FROM r FULL JOIN p USING (zone)
+"""
+
 # The watermark is the smaller of both topics' newest times, less the 20 minutes of the join and 5 minutes' grace.
 _WATERMARK_SQL = f"""
 SELECT least((SELECT max(epoch_us("timestamp")) FROM ({rides.VALID_RIDES_SQL})),
