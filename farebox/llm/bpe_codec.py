@@ -166,6 +166,19 @@ def decode(encoded: DataFrame, rank_file: str, id_col: str = "doc_id", ids_col:
         "decoded": pa.array([_codec(shared.value).decode(x or b"") for x in ids], pa.binary())}, "decoded binary")
 
 
+def encode_and_decode(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Ids of every row's whole text and the bytes that they stand for: (id, ids, decoded), as ``encode`` and ``decode``
+    give them."""
+    shared = docs.sparkSession.sparkContext.broadcast(read_file(rank_file))
+
+    def run(texts: list[str | None]) -> dict[str, pa.Array]:
+        codec = _codec(shared.value)
+        ids = codec.encode([t or "" for t in texts])
+        return {"ids": pa.array(ids, pa.binary()), "decoded": pa.array(map(codec.decode, ids), pa.binary())}
+
+    return map_texts(docs, id_col, text_col, run, "ids binary, decoded binary")
+
+
 def round_trip(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode and decode every whole text and digest both sides in one pass.
 

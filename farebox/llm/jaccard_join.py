@@ -199,12 +199,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` with one document of each class of near duplicates, with all their columns."""
+    """The rows of ``docs`` with one document of each class of near duplicates, with all their columns.
+
+    Of rows that repeat both id and text, the one with the least other columns stays.
+    """
     gone = near_duplicates(docs, id_col, text_col).where(~F.col("is_first")) \
         .select(F.col("key.id").alias("gone_id"), F.col("key.text_hash").alias("gone_hash")).distinct()
     rows = docs.select(row_key(id_col, text_col).alias("key"), F.struct("*").alias("row"))
     same = F.col("key.id").eqNullSafe(F.col("gone_id")) & (F.col("key.text_hash") == F.col("gone_hash"))
-    return rows.join(sized_broadcast(write_and_read(gone, "duplicates"), 500_000), same, "left_anti").select("row.*")
+    kept = rows.join(sized_broadcast(write_and_read(gone, "duplicates"), 500_000), same, "left_anti")
+    repeated = write_and_read(rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select(
+        F.col("key.id").alias("gone_id"), F.col("key.text_hash").alias("gone_hash")), "repeated-rows")
+    if repeated.isEmpty():
+        return kept.select("row.*")
+    again = sized_broadcast(repeated, 500_000)
+    once = kept.join(again, same, "left_semi").groupBy("key").agg(F.min("row").alias("row"))
+    return kept.join(again, same, "left_anti").unionByName(once).select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
