@@ -37,9 +37,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode the texts: (doc_id, ids, n_tokens), ids being little-endian unsigned 32-bit integers."""
-    encoded = bpe_codec.encode(docs, tokenizer_path("byte_bpe_multi_50k.tiktoken"))
-    return encoded.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+    """Encode the texts and decode them again: (doc_id, ids, n_tokens, decoded_sha256).
+
+    ``ids`` are little-endian unsigned 32-bit integers; the digest is that of the decoded bytes, so a reader can tell that
+    the ids stand for the text.
+    """
+    encoded = bpe_codec.encode_and_decode(docs, tokenizer_path("byte_bpe_multi_50k.tiktoken"))
+    return encoded.select("doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
