@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.sinks.tables import materialize
+
 
 def _bucket(ts: Column, width_us: int) -> Column:
     return F.floor(F.unix_micros(ts) / width_us)
@@ -39,9 +41,9 @@ def band_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key:
                    right_ts: str, within_seconds: int, left_ids: list[str], residual: Column | None = None) -> DataFrame:
     """Left outer form of ``band_join``: left rows without a partner appear once with null right columns.
 
-    ``left_ids`` identify a left row.
+    ``left_ids`` identify a left row.  The pairs are written once, so the join runs once.
     """
-    pairs = band_join(left, right, left_key, right_key, left_ts, right_ts, within_seconds, residual)
+    pairs = materialize(band_join(left, right, left_key, right_key, left_ts, right_ts, within_seconds, residual), "band-pairs")
     matched = pairs.select(*left_ids).distinct()
     lonely = left.join(matched, left_ids, "left_anti")
     right_cols = [f for f in right.schema.fields]
@@ -54,9 +56,9 @@ def band_full_join(left: DataFrame, right: DataFrame, left_key: str, right_key:
                    residual: Column | None = None) -> DataFrame:
     """Full outer form of ``band_join``: unmatched rows of either side appear once, padded with nulls.
 
-    ``left_ids`` and ``right_ids`` identify a row of each side.
+    ``left_ids`` and ``right_ids`` identify a row of each side.  The pairs are written once, so the join runs once.
     """
-    pairs = band_join(left, right, left_key, right_key, left_ts, right_ts, within_seconds, residual)
+    pairs = materialize(band_join(left, right, left_key, right_key, left_ts, right_ts, within_seconds, residual), "band-pairs")
     lonely_left = left.join(pairs.select(*left_ids).distinct(), left_ids, "left_anti")
     lonely_right = right.join(pairs.select(*right_ids).distinct(), right_ids, "left_anti")
     cols = left.columns + right.columns

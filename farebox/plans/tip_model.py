@@ -26,9 +26,9 @@ from pyspark.sql import types as T
 
 from farebox.operators.quantiles import lower_median
 from farebox.operators.relational import sized_broadcast
-from farebox.session import ship_by_value, work_dir
+from farebox.session import file_system, ship_by_value, work_dir
 from farebox.sinks.tables import write_table
-from farebox.sources.tables import read_table
+from farebox.sources.tables import read_table, table_path
 
 ship_by_value(__name__)
 log = logging.getLogger(__name__)
@@ -155,12 +155,15 @@ def train(features: DataFrame, reg_param: float = RIDGE, elastic_net: float = 0.
     return unpack(tip_pipeline(reg_param, elastic_net).fit(model_inputs(training)))
 
 
-_TRAINED: dict[tuple[int, str], TipModel] = {}
+_TRAINED: dict[tuple[int, str, str], TipModel] = {}
 
 
 def trained_model(spark: SparkSession, data_dir: str) -> TipModel:
-    """The model trained on a data folder's yellow trips, fitted once per session and folder."""
-    key = (id(spark), data_dir)
+    """The model trained on a data folder's yellow trips, fitted once per session and state of the files."""
+    fs, path = file_system(spark, table_path(data_dir, "yellow_trips"))
+    files = fs.listStatus(path)
+    state = ";".join(sorted(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}" for f in files))
+    key = (id(spark), data_dir, state)
     if key not in _TRAINED:
         _TRAINED[key] = train(feature_rows(read_table(spark, data_dir, "yellow_trips")))
     return _TRAINED[key]
@@ -293,7 +296,7 @@ def explain(model: TipModel, rows: DataFrame, training: DataFrame, top_k: int =
         "baseline_prediction_value": F.lit(float(baseline)),
         "prediction_value": F.lit(float(baseline)) + total,
     }).withColumn("approximation_error",
-                  F.round(F.abs(F.col("prediction_value") - F.lit(float(baseline)) - total), 9))
+                  F.round(F.abs(F.col("prediction_value") - F.col("predicted_tip_amount")), 9))
     return out.select(*FEATURE_COLUMNS, "predicted_tip_amount", "top_feature_attributions",
                       "baseline_prediction_value", "prediction_value", "approximation_error")
 

@@ -36,6 +36,38 @@ def quarantine_rides(stream: DataFrame, root: str) -> None:
     rides.stream_to_files(topics.ride_quarantine(stream), f"{root}/quarantine", f"{root}/_quarantine_checkpoint", "ride_quarantine")
 
 
+# ---------------------------------------------------------------------------------------------
+# Running count per key
+# ---------------------------------------------------------------------------------------------
+
+KEY_COUNTS = T.StructType().add("key", "string").add("seen", "long")
+
+
+def keep_running_counts(stream: DataFrame, root: str) -> ResultTable:
+    """Number every ride among those of its key, in order of arrival: batch by batch, then by partition and offset.
+
+    How many rides each key had is carried from batch to batch, and a batch is numbered in chunks, so a key with most of
+    the rides is spread over many tasks.
+    """
+    spark = stream.sparkSession
+    table = ResultTable(spark, f"{root}/counts", rides.RUNNING_COUNT_SCHEMA, lambda rows: rows)
+    seen = CarriedState(spark, f"{root}/seen", KEY_COUNTS)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        earlier = seen.before(batch_id)
+        numbered = rides.running_count(batch).join(sized_broadcast(earlier), "key", "left")
+        new = table.add(numbered.withColumn("count", F.col("count") + F.coalesce("seen", F.lit(0))), batch_id)
+        seen.store(new.groupBy("key").agg(F.max("count").alias("seen")).union(earlier).groupBy("key").agg(F.max("seen").alias("seen")), batch_id)
+
+    topics.run_available(topics.decode_rides(stream).writeStream.foreachBatch(apply)
+                         .option("checkpointLocation", f"{root}/_checkpoint"), "ride_running_counts")
+    return table
+
+
+def ride_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return keep_running_counts(_ride_stream(spark, data_dir), work_dir(spark, "streams", "ride_running_count")).read()
+
+
 # ---------------------------------------------------------------------------------------------
 # Tumbling windows with grace
 # ---------------------------------------------------------------------------------------------

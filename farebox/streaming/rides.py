@@ -12,12 +12,11 @@ Each operator is given twice where the two differ:
 
 from __future__ import annotations
 
-import struct
-
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.avro.functions import from_avro, to_avro
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from farebox.operators.intervals import band_full_join, band_join, band_left_join
@@ -140,10 +139,6 @@ def running_count(rides: DataFrame) -> DataFrame:
     return running_number(keyed, ["key"], ["partition", "offset"], out="count").select("partition", "offset", "key", "count")
 
 
-def ride_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return running_count(topics.decode_rides(_messages(spark, data_dir)))
-
-
 def _count_records(key, batches, state):
     seen = state.get[0] if state.exists else 0
     frames = []
@@ -510,69 +505,31 @@ AVRO_RIDE_SCHEMA = ('{"type": "record", "name": "RideRecord", "namespace": "ride
                     '{"name": "trip_distance", "type": "double"}]}')
 
 
-def _zigzag(n: int) -> bytes:
-    z = (n << 1) ^ (n >> 63)
-    out = bytearray()
-    while z & ~0x7F:
-        out.append((z & 0x7F) | 0x80)
-        z >>= 7
-    out.append(z)
-    return bytes(out)
-
+BINARY_RIDE = T.StructType().add("vendor_id", "string").add("passenger_count", "integer").add("trip_distance", "double")
 
-def _read_varint(buf: bytes, i: int) -> tuple[int, int]:
-    shift = z = 0
-    while True:
-        b = buf[i]
-        i += 1
-        z |= (b & 0x7F) << shift
-        shift += 7
-        if not b & 0x80:
-            return (z >> 1) ^ -(z & 1), i
 
+def has_avro(spark: SparkSession) -> bool:
+    """Whether the Avro connector is on the classpath."""
+    loader = spark.sparkContext._jvm.java.lang.Thread.currentThread().getContextClassLoader()
+    return loader.getResource("org/apache/spark/sql/avro/AvroDataToCatalyst.class") is not None
 
-def _encode(vendor: pd.Series, passengers: pd.Series, distance: pd.Series) -> pd.Series:
-    def one(v, p, d):
-        raw = v.encode("utf-8")
-        return _zigzag(len(raw)) + raw + _zigzag(int(p)) + struct.pack("<d", float(d))
-    return pd.Series([one(v, p, d) for v, p, d in zip(vendor, passengers, distance)])
 
+def encode_ride(record: Column, avro: bool) -> Column:
+    """A ride record as bytes: Avro where its connector is there, JSON text otherwise."""
+    return to_avro(record, AVRO_RIDE_SCHEMA) if avro else F.encode(F.to_json(record), "UTF-8")
 
-def _decode(data: pd.Series) -> pd.DataFrame:
-    rows = []
-    for buf in data:
-        n, i = _read_varint(buf, 0)
-        v = buf[i:i + n].decode("utf-8")
-        p, i = _read_varint(buf, i + n)
-        rows.append((v, p, struct.unpack("<d", buf[i:i + 8])[0]))
-    return pd.DataFrame(rows, columns=["vendor_id", "passenger_count", "trip_distance"])
 
-
-encode_ride_record = F.pandas_udf(_encode, T.BinaryType())
-decode_ride_record = F.pandas_udf(_decode, T.StructType([
-    T.StructField("vendor_id", T.StringType()), T.StructField("passenger_count", T.IntegerType()),
-    T.StructField("trip_distance", T.DoubleType())]))
+def decode_ride(value: Column, avro: bool) -> Column:
+    return from_avro(value, AVRO_RIDE_SCHEMA) if avro else F.from_json(F.decode(value, "UTF-8"), BINARY_RIDE)
 
 
 def binary_rides(yellow: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Encode rides as binary records (Avro encoding of ``AVRO_RIDE_SCHEMA``) keyed by vendor id.
-
-    Uses Spark's ``to_avro`` when the Avro connector is present; otherwise an Arrow-batched encoder of
-    the same three fields.  Returns (messages, rejected rows that cannot be encoded).
-    """
+    """Rides as binary messages keyed by vendor id, and the rows that lack a required field."""
     ok = F.col("VendorID").isNotNull() & F.col("passenger_count").isNotNull() & F.col("trip_distance").isNotNull()
-    good = yellow.where(ok)
-    rec = F.struct(F.col("VendorID").cast("string").alias("vendor_id"),
-                   F.col("passenger_count").cast("int").alias("passenger_count"),
-                   F.col("trip_distance").cast("double").alias("trip_distance"))
-    try:
-        from pyspark.sql.avro.functions import to_avro
-        value = to_avro(rec, AVRO_RIDE_SCHEMA)
-        good.sparkSession.range(1).select(to_avro(F.struct(F.lit("1").alias("vendor_id"), F.lit(1).alias(
-            "passenger_count"), F.lit(1.0).alias("trip_distance")), AVRO_RIDE_SCHEMA)).collect()
-    except Exception:
-        value = encode_ride_record(rec["vendor_id"], rec["passenger_count"], rec["trip_distance"])
-    messages = good.select(F.col("VendorID").cast("string").alias("key"), value.alias("value"))
+    record = F.struct(F.col("VendorID").cast("string").alias("vendor_id"), F.col("passenger_count").cast("int").alias("passenger_count"),
+                      F.col("trip_distance").cast("double").alias("trip_distance"))
+    messages = yellow.where(ok).select(F.col("VendorID").cast("string").alias("key"),
+                                       encode_ride(record, has_avro(yellow.sparkSession)).alias("value"))
     return messages, yellow.where(~ok)
 
 
@@ -582,8 +539,7 @@ def avro_ride_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     messages, rejected = binary_rides(read_table(spark, data_dir, "yellow_trips"))
     messages.write.mode("overwrite").parquet(f"{root}/data")
     rejected.write.mode("overwrite").parquet(f"{root}/rejected")
-    back = spark.read.parquet(f"{root}/data")
-    return back.select("key", decode_ride_record("value").alias("r")).select("key", "r.*")
+    return spark.read.parquet(f"{root}/data").select("key", decode_ride(F.col("value"), has_avro(spark)).alias("r")).select("key", "r.*")
 
 
 # ---------------------------------------------------------------------------------------------

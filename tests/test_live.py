@@ -77,6 +77,20 @@ def test_sliding_counts_are_corrected_by_late_records(spark, arriving, sf0001):
     assert_same_rows(table.read().collect(), expected(sf0001, rides.RIDE_SLIDING_WINDOW_COUNT_SQL))
 
 
+def test_running_counts_go_on_after_a_restart(spark, arriving):
+    table, _ = arriving(live.keep_running_counts)
+    by_key = {}
+    for r in table.read().collect():
+        by_key.setdefault(r["key"], []).append(r["count"])
+    assert len(by_key) > 1 and all(sorted(counts) == list(range(1, len(counts) + 1)) for counts in by_key.values())
+
+
+def test_the_zone_board_shows_the_latest_records(spark, arriving, sf0001):
+    table, _ = arriving(live.keep_zone_board)
+    board = table.read().select("zone", "ride.timestamp", "ride.VendorID", "ride.time", "pickup.timestamp", "pickup.time")
+    assert_same_rows(board.collect(), expected(sf0001, live.ZONE_BOARD_SQL))
+
+
 def test_zone_revenue_counts_resent_rides_once(spark, arriving, sf0001):
     table, _ = arriving(live.keep_zone_revenue)
     sql = f"SELECT hour, zone, amount, number_records FROM ({live.RIDE_STREAM_ZONE_REVENUE_SQL})"

@@ -7,6 +7,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from farebox.streaming import rides, topics
@@ -151,7 +152,7 @@ def test_binary_ride_records_round_trip(spark):
     df = spark.createDataFrame([(1, 2, 3.5), (2, None, 1.0), (None, 1, 1.0)],
                                "VendorID int, passenger_count int, trip_distance double")
     messages, rejected = rides.binary_rides(df)
-    back = messages.select("key", rides.decode_ride_record("value").alias("r")).select("key", "r.*").collect()
+    back = messages.select("key", rides.decode_ride(F.col("value"), rides.has_avro(spark)).alias("r")).select("key", "r.*").collect()
     assert [tuple(r) for r in back] == [("1", "1", 2, 3.5)] and rejected.count() == 2
 
 
@@ -172,6 +173,8 @@ def test_conform_versions(spark):
 
 def test_binary_records_decode_with_the_avro_library(spark):
     # The Avro Java library bundled with Spark reads the encoded bytes with the declared schema.
+    if not rides.has_avro(spark):
+        pytest.skip("the Avro connector is not on the classpath")
     df = spark.createDataFrame([(2, 3, 4.25), (1, 0, 0.0)], "VendorID int, passenger_count int, trip_distance double")
     messages, _ = rides.binary_rides(df)
     jvm = spark.sparkContext._jvm
