@@ -90,11 +90,10 @@ def revealing_words(docs: DataFrame, entities: DataFrame, text_col: str, thresho
                            F.explode(words_of(F.concat_ws(" ", "before", "after"))).alias("word")).distinct()
     pairs = near.groupBy("word", "value").agg(F.count("*").alias("together")).where(F.col("together") >= support)
     pairs = write_and_read(pairs, "word-entity-pairs")
+    # Every line counts once.  Word counts are summed up in each task, so frequent words cost no more than others.
     lines = docs.select(F.explode(F.split(F.col(f"`{text_col}`"), "\n")).alias("line")).where(F.col("line").rlike(r"\S"))
     total = lines.agg(F.count_distinct(F.xxhash64("line"))).first()[0]
-    words = lines.select(F.xxhash64("line").alias("line"), F.explode(words_of(F.col("line"))).alias("word"))
-    used = words.join(sized_broadcast(pairs.select("word").distinct(), 500_000), "word").distinct() \
-        .groupBy("word").agg(F.count("*").alias("n_word"))
+    used = lines.distinct().select(F.explode(words_of(F.col("line"))).alias("word")).groupBy("word").agg(F.count("*").alias("n_word"))
     named = entities.select("value", F.xxhash64("before", "after").alias("line")).distinct() \
         .groupBy("value").agg(F.count("*").alias("n_entity"))
     n = F.lit(float(max(total, 1)))
