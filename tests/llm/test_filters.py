@@ -114,12 +114,12 @@ def test_all_near_copies_of_a_mixed_band_are_paired(spark):
     for i in range(40):
         passage = words(80, 700 + i)
         rows += [row(1000 + 2 * i, passage), row(1001 + 2 * i, [*passage[:-1], "changed"])]
-        members += [(0, min(i, 10) * 5, 1000 + 2 * i), (0, min(i, 10) * 5, 1001 + 2 * i)]
+        members += [(0, min(i, 10) * 5, 1000 + 2 * i, 1), (0, min(i, 10) * 5, 1001 + 2 * i, 1)]
     for i in range(10):
         rows.append(row(i, words(80, 800 + i)))
-        members.append((0, i * 5, i))
+        members.append((0, i * 5, i, 1))
     around = spark.createDataFrame(rows, "node long, shingles array<int>, starts array<int>, ends array<int>, mid long")
-    found = passage_dedup.near_copies(spark.createDataFrame(members, "side int, band long, node long"), around, 0.8)
+    found = passage_dedup.near_copies(spark.createDataFrame(members, "side int, band long, node long, copies long"), around, 0.8)
     assert {(r.a, r.b) for r in found.collect()} == {(1000 + 2 * i, 1001 + 2 * i) for i in range(40)}
 
 
