@@ -123,6 +123,22 @@ def test_all_near_copies_of_a_mixed_band_are_paired(spark):
     assert {(r.a, r.b) for r in found.collect()} == {(1000 + 2 * i, 1001 + 2 * i) for i in range(40)}
 
 
+def test_comparisons_grow_with_the_passages_of_a_band(spark, monkeypatch):
+    compared, pairs = passage_dedup.compared, []
+    monkeypatch.setattr(passage_dedup, "compared", lambda p, *rest: pairs.append(p.count()) or compared(p, *rest))
+    passage = words(80, 900)
+    for n in (200, 400):
+        rows = []
+        for i in range(n):
+            copy = [f"new{i}-{k}" if (k * 7 + i * 13) % 20 == 0 else w for k, w in enumerate(passage)]
+            shingles = runs_of_words(word_hashes([" ".join(copy)])[0], passage_dedup.SHINGLE)
+            rows.append((i, [int(x) % 2**31 for x in shingles], list(range(80)), list(range(1, 81)), 20))
+        around = spark.createDataFrame(rows, "node long, shingles array<int>, starts array<int>, ends array<int>, mid long")
+        members = spark.createDataFrame([(0, 5, i, 1) for i in range(n)], "side int, band long, node long, copies long")
+        passage_dedup.near_copies(members, around, 0.8).count()
+    assert pairs[1] < 2.5 * pairs[0] < 2.5 * 200 * (passage_dedup.SMALL_BAND + len(passage_dedup.LEVELS))
+
+
 def test_anchors_cover_repeated_phrases_and_neighbouring_copies():
     def covered(texts):
         hashes, counts, _, _ = word_hashes(texts)
