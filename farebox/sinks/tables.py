@@ -6,6 +6,8 @@ shared folder of the caller's choosing rather than in a machine-local warehouse.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.session import work_dir
@@ -21,7 +23,8 @@ def write_table(df: DataFrame, name: str, location: str | None = None, mode: str
                 repartition_by: list[str] | None = None, max_records_per_file: int | None = None) -> DataFrame:
     """Save ``df`` as catalog table ``name`` at ``location`` and return the table.
 
-    ``overwrite`` replaces the table's content (full refresh); ``append`` adds to it.
+    ``overwrite`` replaces the table's content (full refresh); ``append`` adds to it.  The old table stays
+    until the new one is written whole, so a failed write leaves it as it was.
     ``partition_by`` gives one folder per value; ``sort_within`` clusters rows inside each file.
     """
     spark = df.sparkSession
@@ -40,9 +43,13 @@ def write_table(df: DataFrame, name: str, location: str | None = None, mode: str
         writer = writer.partitionBy(*partition_by)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
-    if mode == "overwrite":
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-    writer.saveAsTable(name)
+    if mode == "overwrite" and spark.catalog.tableExists(name):
+        written = f"{name}_{uuid.uuid4().hex[:12]}"
+        writer.saveAsTable(written)
+        spark.sql(f"DROP TABLE {name}")
+        spark.sql(f"ALTER TABLE {written} RENAME TO {name}")
+    else:
+        writer.saveAsTable(name)
     return spark.table(name)
 
 

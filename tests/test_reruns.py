@@ -8,9 +8,13 @@ from __future__ import annotations
 import datetime as dt
 import gzip
 
+import pytest
+from pyspark.sql import functions as F
+
 from farebox.operators.quantiles import kth_smallest
 from farebox.plans import ingest, layout
 from farebox.schemas import FHV, GREEN
+from farebox.sinks.tables import write_table
 from farebox.streaming import topics
 
 
@@ -96,3 +100,15 @@ def test_one_dominant_day_is_written_by_several_tasks(spark):
         assert len(table.where("day = date'2021-01-01'").inputFiles()) > 3 and table.count() == 20_000
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_failed_replacement_leaves_the_old_table(spark):
+    rows = spark.range(6).withColumn("part", F.col("id") % 2)
+    write_table(rows, "replaced_numbers", partition_by=["part"])
+    with pytest.raises(Exception, match="made up"):
+        write_table(rows.withColumn("bad", F.raise_error(F.lit("made up for the test"))), "replaced_numbers")
+    assert spark.table("replaced_numbers").count() == 6
+    write_table(rows.where("id < 3"), "replaced_numbers", partition_by=["part"])
+    assert sorted(tuple(r) for r in spark.table("replaced_numbers").collect()) == [(0, 0), (1, 1), (2, 0)]
+    assert spark.table("replaced_numbers").where("part = 1").count() == 1
+    assert [t.name for t in spark.catalog.listTables() if t.name.startswith("replaced_numbers")] == ["replaced_numbers"]
