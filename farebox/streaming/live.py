@@ -9,13 +9,11 @@ from __future__ import annotations
 
 import logging
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from farebox.operators.ordered import trailing_count
 from farebox.operators.relational import sized_broadcast
 from farebox.session import ship_by_value, work_dir
 from farebox.sources.tables import read_parquet, read_table, table_path
@@ -124,55 +122,49 @@ def ride_window_count(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 
 SLIDING_COUNTS = T.StructType().add("partition", "integer").add("offset", "long").add("key", "string").add("count", "long")
-SLIDING_STATE = "times array<long>, partitions array<int>, offsets array<long>, counts array<long>"
-# Length of the stretches of time into which a key's records are dealt, so that no task holds a whole key.
-STRETCH_SECONDS = 600
+RECENT_RIDES = T.StructType().add("partition", "integer").add("offset", "long").add("key", "string").add("timestamp", "timestamp")
 
 
-def sliding_counts_stream(decoded: DataFrame, span_seconds: int = 10, latest: str = "26 minutes") -> DataFrame:
-    """For each keyed ride, the rides of its key in the ``span_seconds`` up to its timestamp, both ends included.
+def changed_sliding_counts(new: DataFrame, recent: DataFrame, span_seconds: int = 10) -> DataFrame:
+    """For each ride, the rides of its key in the ``span_seconds`` up to its timestamp, both ends included.
 
-    A record that comes late raises counts that were given before; those are given again.  Records may lag behind the
-    newest timestamp by less than ``latest``; after that, their state is dropped.
+    Gives the counts of the ``new`` rides, and those of ``recent`` rides that new ones raise.
     """
-    span, stretch = span_seconds * 1_000_000, STRETCH_SECONDS * 1_000_000
-    moment = F.unix_micros("timestamp")
-    keyed = decoded.where(F.col("key").isNotNull()).select("partition", "offset", "key", "timestamp") \
-        .withWatermark("timestamp", latest).withColumn("moment", moment)
-    # A record also counts for the next stretch when that begins within the span.
-    dealt = keyed.withColumn("stretch", F.explode(F.array_distinct(F.array(
-        F.floor(F.col("moment") / stretch), F.floor((F.col("moment") + span) / stretch)))))
-
-    def recount(group, frames, state):
-        key, number = group
-        if state.hasTimedOut:
-            state.remove()
-            return
-        old = state.get if state.exists else ([], [], [], [])
-        new = pd.concat(list(frames))
-        times = np.concatenate([np.array(old[0], np.int64), new["moment"].to_numpy()])
-        partitions = np.concatenate([np.array(old[1], np.int64), new["partition"].to_numpy()])
-        offsets = np.concatenate([np.array(old[2], np.int64), new["offset"].to_numpy()])
-        before = np.concatenate([np.array(old[3], np.int64), np.zeros(len(new), np.int64)])
-        ordered = np.sort(times)
-        counts = np.searchsorted(ordered, times, "right") - np.searchsorted(ordered, times - span, "left")
-        own = times // stretch == number
-        state.update((times.tolist(), partitions.tolist(), offsets.tolist(), counts.tolist()))
-        state.setTimeoutTimestamp(max(int((number + 1) * stretch // 1_000), state.getCurrentWatermarkMs() + 1))
-        changed = own & (counts != before)
-        yield pd.DataFrame({"partition": partitions[changed], "offset": offsets[changed], "key": key, "count": counts[changed]})
-
-    return dealt.groupBy("key", "stretch").applyInPandasWithState(
-        recount, SLIDING_COUNTS, SLIDING_STATE, "update", GroupStateTimeout.EventTimeTimeout)
-
-
-def keep_sliding_counts(stream: DataFrame, root: str, span_seconds: int = 10) -> ResultTable:
-    """Keep the sliding count of every ride; a corrected count takes the place of the earlier one."""
+    ids = ["partition", "offset", "key"]
+    given = trailing_count(recent, "key", "timestamp", span_seconds, ids[:2], "given").groupBy(*ids).agg(F.max("given").alias("given"))
+    counts = trailing_count(new.unionByName(recent), "key", "timestamp", span_seconds, ids[:2])
+    return counts.join(sized_broadcast(given), ids, "left").where(F.col("given").isNull() | (F.col("count") > F.col("given"))).drop("given")
+
+
+def keep_sliding_counts(stream: DataFrame, root: str, span_seconds: int = 10, latest_seconds: int = 26 * 60) -> ResultTable:
+    """Keep the sliding count of every ride; a corrected count takes the place of the earlier one.
+
+    A record that comes late raises counts that were given before.  Records may lag by less than ``latest_seconds`` behind
+    the newest timestamp, taken without the batch just before theirs; later ones are dropped.  Only the rides that such a
+    record can still reach are carried from batch to batch.
+    """
+    spark = stream.sparkSession
     # Late records can only add to a count, so the last one is the largest.
-    table = ResultTable(stream.sparkSession, f"{root}/counts", SLIDING_COUNTS,
+    table = ResultTable(spark, f"{root}/counts", SLIDING_COUNTS,
                         lambda rows: rows.groupBy("partition", "offset", "key").agg(F.max("count").alias("count")))
-    counts = sliding_counts_stream(topics.decode_rides(stream), span_seconds)
-    topics.run_available(counts.writeStream.outputMode("update").foreachBatch(lambda rows, n: table.add(rows, n) and None)
+    carried, moment = CarriedState(spark, f"{root}/recent", RECENT_RIDES), F.unix_micros("timestamp")
+    newest = lambda rows: rows.agg(F.max(moment)).first()[0]
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        recent, new = carried.before(batch_id), batch.where(F.col("key").isNotNull()).select(*RECENT_RIDES.names)
+        settled = newest(carried.before(batch_id - 1))
+        if settled is not None:
+            new = new.where(moment > settled - latest_seconds * 1_000_000)
+        new = new.persist()
+        table.add(changed_sliding_counts(new, recent, span_seconds), batch_id)
+        both, last = new.unionByName(recent), newest(recent)
+        if last is not None:
+            # The newest ride always stays, since the next batches' limit is taken from it.
+            both = both.where(moment >= last - (latest_seconds + span_seconds) * 1_000_000)
+        carried.store(both, batch_id)
+        new.unpersist()
+
+    topics.run_available(topics.decode_rides(stream).writeStream.foreachBatch(apply)
                          .option("checkpointLocation", f"{root}/_checkpoint"), "ride_sliding_counts")
     return table
 

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from farebox.sources.tables import read_table
 from farebox.streaming import live, rides, topics
-from farebox.streaming.results import ResultTable
+from farebox.streaming.results import CarriedState, ResultTable
 
 ENVELOPE = "key string, value string, topic string, partition int, offset long, timestamp timestamp, timestampType int"
 
@@ -117,6 +117,18 @@ def test_a_lone_ride_waits_until_the_watermark_has_passed_its_band(spark):
     assert found == [(False, 0, None), (False, 3, None), (True, None, 0)]
 
 
+def test_sliding_counts_carry_only_rides_that_late_ones_can_reach(spark):
+    """A late ride three seconds before another raises that one's count; the ride an hour earlier is out of reach."""
+    folder, root = tempfile.mkdtemp(prefix="topic-"), tempfile.mkdtemp(prefix="run-")
+    for number, minutes in enumerate([{0: 0, 1: 60, 2: 60.1}, {3: 60.05}]):
+        deliver(spark, spark.createDataFrame([message("rides", n, "7", m, VendorID="1") for n, m in minutes.items()], ENVELOPE), folder, number)
+        table = live.keep_sliding_counts(topics.topic_stream(spark, folder), root)
+    assert {r["offset"]: r["count"] for r in table.read().collect()} == {0: 1, 1: 1, 2: 3, 3: 2}
+    last = table.spark.read.parquet(table.sources()[-1])
+    assert {r["offset"] for r in last.collect()} == {2, 3}
+    assert {r["offset"] for r in CarriedState(spark, f"{root}/recent", live.RECENT_RIDES).before(99).collect()} == {1, 2, 3}
+
+
 def test_result_tables_read_few_files_and_survive_repeated_batches(spark):
     schema = T.StructType().add("name", "string").add("n", "long")
     table = ResultTable(spark, f"{tempfile.mkdtemp(prefix='run-')}/sums", schema, lambda rows: rows.groupBy("name").agg(F.sum("n").alias("n")), 4)
