@@ -332,6 +332,8 @@ def payment_type_sessions_persistent(spark: SparkSession, data_dir: str) -> Data
 # ---------------------------------------------------------------------------------------------
 
 JOIN_WITHIN = 20 * 60
+# A stream compares records of the same stretch of this many seconds, so that a key's whole history is never gone through.
+JOIN_STRETCH = 60 * 60
 PAYLOAD_GAP_LIMIT_US = 11 * 60 * 1_000_000  # at most 10 whole minutes: strictly under 11 minutes
 
 
@@ -414,13 +416,23 @@ def ride_pickup_join_stream(stream: DataFrame, how: str = "inner", latest: str =
         F.col("partition").alias("pickup_partition"), F.col("offset").alias("pickup_offset"), own("pickup", zone).alias("p_match"),
         zone.alias("p_key"), F.col("timestamp").alias("p_timestamp"), "PULocationID",
         F.col("tpep_pickup_datetime").alias("pickupTime")).withWatermark("p_timestamp", latest)
-    band = F.expr(f"INTERVAL {JOIN_WITHIN} SECONDS")
-    cond = (F.col("r_match") == F.col("p_match")) & (F.col("p_timestamp") >= F.col("r_timestamp") - band) & \
-        (F.col("p_timestamp") <= F.col("r_timestamp") + band) & _payload_close()
+    band, stretch = F.expr(f"INTERVAL {JOIN_WITHIN} SECONDS"), lambda ts: F.floor(F.unix_seconds(ts) / JOIN_STRETCH)
+    # Times that may be null stand inside the coalesce, or Spark would leave such records out before it takes the watermark.
+    cond = (F.col("r_match") == F.col("p_match")) & (F.col("r_stretch") == F.col("p_stretch")) & \
+        (F.col("p_timestamp") >= F.col("r_timestamp") - band) & (F.col("p_timestamp") <= F.col("r_timestamp") + band) & \
+        F.coalesce(_payload_close(), F.lit(False))
+    once = lambda rows, side: rows.withColumn(f"{side}_stretch", stretch(F.col(f"{side}_timestamp")))
+    spread = lambda rows, side: rows.withColumn(f"{side}_stretch", F.explode(F.array_distinct(F.array(
+        stretch(F.col(f"{side}_timestamp") - band), stretch(F.col(f"{side}_timestamp") + band)))))
     places = [] if how == "inner" else ["ride_partition", "ride_offset", "pickup_partition", "pickup_offset"]
-    return rides_.join(picks, cond, how).select(
+    result = lambda joined: joined.select(
         *places, F.coalesce("key", "p_key").alias("key"), "VendorID",
         "PULocationID", "pickupTime", F.col("tpep_dropoff_datetime").alias("lastDropoffTime"))
+    joined = result(once(rides_, "r").join(spread(picks, "p"), cond, "inner" if how == "inner" else "left"))
+    if how != "full":
+        return joined
+    # A pickup that is spread over two stretches may have its ride in either, so lone pickups take a join of their own.
+    return joined.unionByName(result(once(picks, "p").join(spread(rides_, "r"), cond, "left").where(F.col("ride_offset").isNull())))
 
 
 # ---------------------------------------------------------------------------------------------

@@ -117,6 +117,22 @@ def test_a_lone_ride_waits_until_the_watermark_has_passed_its_band(spark):
     assert found == [(False, 0, None), (False, 3, None), (True, None, 0)]
 
 
+@pytest.mark.parametrize("how", ["left", "full"])
+def test_outer_joins_compare_records_of_neighbouring_times_only(spark, how):
+    """A pair on both sides of a full hour is found once.  The newest pickup moves the watermark although it has no time."""
+    rows = [message("rides", 0, "7", 59, VendorID="1", tpep_dropoff_datetime="2021-01-15T18:59:00"),
+            message("rides", 1, "9", 10, VendorID="1", tpep_dropoff_datetime="2021-01-15T18:10:00"), message("rides", 2, "9", 200, VendorID="1"),
+            message("rides_location", 0, "7", 61, PULocationID=7, tpep_pickup_datetime="2021-01-15T19:01:00"),
+            message("rides_location", 1, "8", 200, PULocationID=8)]
+    folder, root = tempfile.mkdtemp(prefix="topic-"), tempfile.mkdtemp(prefix="run-")
+    deliver(spark, spark.createDataFrame(rows, ENVELOPE), folder, 0)
+    joined = rides.ride_pickup_join_stream(topics.topic_stream(spark, folder), how=how)
+    assert "r_stretch" in joined._jdf.queryExecution().analyzed().toString()
+    rides.stream_to_files(joined, f"{root}/data", f"{root}/_checkpoint", f"hour_test_{how}")
+    found = {(r["ride_offset"], r["pickup_offset"]) for r in spark.read.parquet(f"{root}/data").collect()}
+    assert found == {(0, 0), (1, None)} and spark.read.parquet(f"{root}/data").count() == 2
+
+
 def test_sliding_counts_carry_only_rides_that_late_ones_can_reach(spark):
     """A late ride three seconds before another raises that one's count; the ride an hour earlier is out of reach."""
     folder, root = tempfile.mkdtemp(prefix="topic-"), tempfile.mkdtemp(prefix="run-")
