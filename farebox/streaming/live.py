@@ -264,8 +264,9 @@ def zone_board_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _joined(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
     root = work_dir(spark, "streams", f"ride_pickup_{how}")
-    rides.stream_to_files(rides.ride_pickup_join_stream(_ride_stream(spark, data_dir), how=how), f"{root}/data",
-                          f"{root}/_checkpoint", f"ride_pickup_{how}_join")
+    with topics.state_in_files(spark, tasks_per_core=3):
+        rides.stream_to_files(rides.ride_pickup_join_stream(_ride_stream(spark, data_dir), how=how), f"{root}/data",
+                              f"{root}/_checkpoint", f"ride_pickup_{how}_join")
     return read_parquet(spark, f"{root}/data")
 
 

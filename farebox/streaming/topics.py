@@ -192,15 +192,26 @@ def upsert_snapshot(root: str, keys: list[str]):
 
 
 @contextmanager
-def state_in_files(spark: SparkSession):
-    """Queries started within keep their state in RocksDB files, so it may outgrow the executors' memory."""
-    name = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+def state_in_files(spark: SparkSession, tasks_per_core: int | None = None):
+    """Queries started within keep their state in RocksDB files, so it may outgrow the executors' memory.
+
+    With ``tasks_per_core`` the state is dealt over that many partitions for each core, and never more than the session's.
+    Every partition opens and commits stores of its own in every batch, which for joins takes longer than the rows do.
+    """
+    settings = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+                # Counting rows for the metrics costs a lookup for every write.
+                "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
+    if tasks_per_core:
+        settings["spark.sql.shuffle.partitions"] = str(min(
+            int(spark.conf.get("spark.sql.shuffle.partitions")), tasks_per_core * spark.sparkContext.defaultParallelism))
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before) if before else spark.conf.unset(name)
+        for name, value in before.items():
+            spark.conf.set(name, value) if value else spark.conf.unset(name)
 
 
 def run_available(query_builder, name: str) -> None:
