@@ -28,6 +28,8 @@ Q = 12
 EDIT_RATE = 0.07
 # Characters of benchmark text that are broadcast at a time.
 BLOCK_CHARS = 5_000_000
+# Characters of documents that are searched at a time; the search holds some 40 bytes for each.
+SEARCH_CHARS = 500_000
 _FILTER_BITS = 22
 
 
@@ -176,7 +178,7 @@ def _search_with(shared: Broadcast, arrow_type: pa.DataType) -> Callable[[pa.Arr
         ids, items = shared.value
         index = per_worker(("items", hash(tuple(items))), lambda: ItemIndex(items))
         known, rows = [t or "" for t in texts.to_pylist()], []
-        for a, b in text_slices(known):
+        for a, b in text_slices(known, SEARCH_CHARS):
             rows += [[{"item_id": ids[i], "start": start, "end": end, "edits": edits} for i, start, end, edits in found]
                      for found in index.search(known[a:b])]
         return pa.array(rows, arrow_type)

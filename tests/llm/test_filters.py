@@ -6,7 +6,11 @@ All texts, names and numbers are made up for the tests.
 from __future__ import annotations
 
 import random
+import tracemalloc
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 from corpus_samples import make_docs  # fixture
 
 from farebox.llm import decontamination, disclosure, jaccard_join, language_id, line_dedup, passage_dedup, quality_rules
@@ -165,6 +169,22 @@ def test_benchmark_items_are_found_with_few_edits(spark, make_docs):
     assert decontamination.drop_contaminated(docs, bench.limit(0)).count() == 8
 
 
+def test_the_search_for_benchmark_items_holds_few_texts_at_a_time():
+    """Six million characters of made-up words, with an item in the last text."""
+    words = np.random.default_rng(1).integers(10**5, 10**6, 5_000).astype(str).tolist()
+    texts = [" ".join(words[i:i + 200]) for i in range(4_300)]
+    kind = pa.list_(pa.struct([("item_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("edits", pa.int32())]))
+    item = "an item that stands in one of the texts only"
+    search = decontamination._search_with(SimpleNamespace(value=([7], [item])), kind)
+    column = pa.array([*texts, f"before {item} after"])
+    tracemalloc.start()
+    found = search(column).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [[]] * len(texts) + [[{"item_id": 7, "start": 7, "end": 7 + len(item), "edits": 0}]]
+    assert peak < 60_000_000
+
+
 def test_personal_data_and_revealing_words(make_docs):
     rows = [(1, "é mail a@b@c.de, ip 10.0.0.1 and 300.1.1.1; card 4111 1111 1111 1111, call +49 (30) 1234567."), (2, None), (3, ""),
             (4, "no data"), (4, "no data")]
