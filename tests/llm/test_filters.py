@@ -108,39 +108,53 @@ def test_passages_with_one_changed_word_are_found_whole(make_docs):
     assert all(texts[r.key.id][r.start:r.end] == passages[r.key.id] for r in got)
 
 
-def test_all_near_copies_of_a_mixed_band_are_paired(spark):
-    def row(node, passage):
+def banded(spark, rows):
+    """Passages (band, node, words) and the sizes of their bands."""
+    def row(band, node, passage):
         shingles = runs_of_words(word_hashes([" ".join(passage)])[0], passage_dedup.SHINGLE)
-        return node, [int(x) % 2**31 for x in shingles], list(range(len(passage))), list(range(1, len(passage) + 1)), 20
+        at = np.arange(len(passage))
+        return band, node, node, 0, 0, passage_dedup.packed(at, at + 1), shingles.astype(np.uint32).tobytes()
+
+    passages = spark.createDataFrame([row(*r) for r in rows], "band long, node long, key long, at long, start long, steps binary, shingles binary")
+    return passages, passages.groupBy("band").count().withColumnRenamed("count", "n")
+
 
+def test_all_near_copies_of_a_mixed_band_are_paired(spark):
     # Bands 0 to 9 hold an unlike passage with the smallest node and a pair; band 50 holds 30 pairs.
-    rows, members = [], []
+    rows = []
     for i in range(40):
         passage = words(80, 700 + i)
-        rows += [row(1000 + 2 * i, passage), row(1001 + 2 * i, [*passage[:-1], "changed"])]
-        members += [(0, min(i, 10) * 5, 1000 + 2 * i, 1), (0, min(i, 10) * 5, 1001 + 2 * i, 1)]
-    for i in range(10):
-        rows.append(row(i, words(80, 800 + i)))
-        members.append((0, i * 5, i, 1))
-    around = spark.createDataFrame(rows, "node long, shingles array<int>, starts array<int>, ends array<int>, mid long")
-    found = passage_dedup.near_copies(spark.createDataFrame(members, "side int, band long, node long, copies long"), around, 0.8)
+        rows += [(min(i, 10) * 5, 1000 + 2 * i, passage), (min(i, 10) * 5, 1001 + 2 * i, [*passage[:-1], "changed"])]
+    rows += [(i * 5, i, words(80, 800 + i)) for i in range(10)]
+    found = passage_dedup.near_copies(*banded(spark, rows), 0.8).where("a != b")
     assert {(r.a, r.b) for r in found.collect()} == {(1000 + 2 * i, 1001 + 2 * i) for i in range(40)}
 
 
-def test_comparisons_grow_with_the_passages_of_a_band(spark, monkeypatch):
-    compared, pairs = passage_dedup.compared, []
-    monkeypatch.setattr(passage_dedup, "compared", lambda p, *rest: pairs.append(p.count()) or compared(p, *rest))
-    passage = words(80, 900)
+def test_large_bands_lose_no_near_copy(spark, monkeypatch):
+    # Every passage is like the next one only, so one missing comparison parts the chain.
+    chain = [words(50, 950)]
+    for i in range(59):
+        chain.append([f"new{i}" if k == i * 7 % 50 else w for k, w in enumerate(chain[-1])])
+    rows = [(7, (i * 37) % 60, passage) for i, passage in enumerate(chain)]
+    for block in (1000, 25):
+        monkeypatch.setattr(passage_dedup, "BLOCK", block)
+        found = passage_dedup.near_copies(*banded(spark, rows), 0.8)
+        roots = passage_dedup.components(found.select("a", "b")).collect()
+        assert sorted((r.node, r.root) for r in roots) == [(i, 0) for i in range(60)]
+
+
+def test_comparisons_grow_with_the_passages_of_a_band(monkeypatch):
+    compared, pairs = passage_dedup.shared_stretch, []
+    monkeypatch.setattr(passage_dedup, "shared_stretch", lambda *args: pairs.append(1) or compared(*args))
+    passage, counts = words(80, 900), []
     for n in (200, 400):
-        rows = []
-        for i in range(n):
-            copy = [f"new{i}-{k}" if (k * 7 + i * 13) % 20 == 0 else w for k, w in enumerate(passage)]
-            shingles = runs_of_words(word_hashes([" ".join(copy)])[0], passage_dedup.SHINGLE)
-            rows.append((i, [int(x) % 2**31 for x in shingles], list(range(80)), list(range(1, 81)), 20))
-        around = spark.createDataFrame(rows, "node long, shingles array<int>, starts array<int>, ends array<int>, mid long")
-        members = spark.createDataFrame([(0, 5, i, 1) for i in range(n)], "side int, band long, node long, copies long")
-        passage_dedup.near_copies(members, around, 0.8).count()
-    assert pairs[1] < 2.5 * pairs[0] < 2.5 * 200 * (passage_dedup.SMALL_BAND + len(passage_dedup.LEVELS))
+        copies = [[f"new{i}" if k == i * 13 % 80 else w for k, w in enumerate(passage)] for i in range(n)]
+        shingles = [runs_of_words(word_hashes([" ".join(c)])[0], passage_dedup.SHINGLE).astype(np.uint32).view(np.int32) for c in copies]
+        pairs.clear()
+        label, stretches = passage_dedup.linked(shingles, [0] * n, 0.8)
+        assert not any(label) and all(stretches)
+        counts.append(len(pairs))
+    assert counts[1] < 2.5 * counts[0] < 2.5 * 200 * 24
 
 
 def test_anchors_cover_repeated_phrases_and_neighbouring_copies():
