@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 
 import numpy as np
 import pytest
 from corpus_samples import make_docs, tokenizer_dir  # fixtures
 
-from farebox.llm import bpe_codec, token_counts, token_shards
+from farebox.llm import bpe_codec, token_counts, token_shards, tokenizer_files
 
 ODD_TEXTS = ["", None, " ", "\n", "a", "  two  spaces ", "tab\tand\n\nlines \n end", "it's 12,345 items -- ok?!", "x" * 5000,
              "émile crème ça œuf", "你好 世界。 再见", "emoji 👩‍👩‍👧 end", "<|endoftext|> inside <|endoftext|>", "a\x1cb\x85c\xa0d", "word " * 3000]
@@ -88,6 +89,38 @@ def test_shards_place_every_document(spark, make_docs, library, tokenizer_dir, t
         start += len(ids)
 
 
+class Listening:
+    """A tokenizer library that notes the texts it encodes."""
+
+    def __init__(self, library):
+        self.library, self.texts = library, []
+
+    def encode_batch_fast(self, texts, **options):
+        self.texts += texts
+        return self.library.encode_batch_fast(texts, **options)
+
+    def __getattr__(self, name):
+        return getattr(self.library, name)
+
+
+def test_known_words_are_not_encoded_again_beside_other_marks(library, tokenizer_dir):
+    tokenizer = tokenizer_files.LibraryTokenizer(tokenizer_files.read_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json")))
+    tokenizer.encode(["the stone river"])
+    tokenizer.library = Listening(library)
+    text = "the stone; river! stone? river's stone\nthe stone) river: stone-river"
+    assert np.frombuffer(tokenizer.encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert " stone" not in "".join(tokenizer.library.texts) and " river" not in "".join(tokenizer.library.texts)
+
+
+def test_texts_are_cut_where_the_library_splits(library, tokenizer_dir):
+    tokenizer = tokenizer_files.LibraryTokenizer(tokenizer_files.read_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json")))
+    parts = [*" \n\t  .,'\"srtvlmD19é\xa0\u3000\u2003\x85\x1c语ж-_<|>“", "'re", " the", "\r\n", "<|endoftext|>"]
+    draw = random.Random(5)
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 30))) for _ in range(5000)]
+    for text, ids in zip(texts, tokenizer.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_empty_tables_give_empty_results(spark, make_docs, tokenizer_dir, tmp_path):
     none = make_docs([])
     assert token_counts.count_tokens(none, os.path.join(tokenizer_dir, "byte_bpe_50k.json")).count() == 0
